@@ -11,8 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdcast.operators import cleaning, games as game_ops, profile as profile_ops
+from crowdcast.session import shared_path
+from crowdcast.sources import csv_games
 from crowdcast.sources.tables import game_results
 
 HOT_HOST = "Ironvale Centurions"
@@ -120,3 +123,24 @@ means AS (SELECT season, home, avg(attendance) AS m FROM clean GROUP BY season,
 SELECT c.row_index, c.season, c.home, c.attendance, m.m AS avg_attendance, c.attendance - m.m AS diff
 FROM clean c JOIN means m ON c.season = m.season AND c.home IS NOT DISTINCT FROM m.home
 """
+
+
+def export_game_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write all game rows as header CSV with a 0-based index and read them back.
+
+    The index numbers rows by season, then date (NULL first), then row
+    index; earlier output at ``out_path`` is replaced.
+    """
+    out_path = out_path or shared_path(spark, "exports", "game_csv")
+    order = [F.col("season").asc(), F.col("date").asc_nulls_first(), F.col("row_index").asc()]
+    games = game_results(spark, data_dir)
+    csv_games.write_games_csv(games.select("row_index", *csv_games.GAME_COLUMNS), out_path, order=order,
+                              columns=("row_index", *csv_games.GAME_COLUMNS))
+    return csv_games.read_games_csv(spark, out_path, index_name="idx")
+
+
+EXPORT_GAME_CSV_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY season, date NULLS FIRST, row_index) - 1 AS BIGINT) AS idx,
+       season, date, visitor, home, visitor_goals, home_goals, attendance
+FROM game_results
+"""
