@@ -33,10 +33,14 @@ def with_position(df: DataFrame, order: Sequence[Column], groups: Sequence[str]
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_keys(groups, order)
+    # Range bounds come from sampling, and each use of an unmaterialised
+    # plan may sample anew; the tagged rows are therefore checkpointed once
+    # so that the offsets and the rows they are joined to agree.
     tagged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
+              .checkpoint(eager=True))
     runs = (tagged.groupBy("_task", *groups)
             .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from crowdcast.functions.counts import parse_count
 from crowdcast.functions.html import DATE_PATH, SCHEDULE_FIELDS, cell_field, page_extractor
 from crowdcast.operators import pages as page_ops
+from crowdcast.operators.pages import GAMES_BY_URL_SCHEMA, accepted_rows
 from crowdcast.session import shared_path
 from crowdcast.sources import csv_games, documents as doc_io, versioned
 from crowdcast.sources.tables import schedule_pages
@@ -144,27 +145,6 @@ def ingest_season_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored.select(*[f.name for f in GAMES_FROM_PAGES_SCHEMA.fields])
 
 
-GAMES_BY_URL_SCHEMA = T.StructType([
-    T.StructField("url", T.StringType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("season", T.IntegerType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("visitor", T.StringType()),
-    T.StructField("home", T.StringType()),
-    T.StructField("visitor_goals", T.IntegerType()),
-    T.StructField("home_goals", T.IntegerType()),
-    T.StructField("attendance", T.IntegerType()),
-])
-
-
-def accepted_rows(staged: DataFrame) -> DataFrame:
-    """Game rows of accepted fetches in the games-by-url layout."""
-    rows = page_ops.game_rows(staged.where(F.col("reason").isNull()), keep=("url", "fetch_id", "fetched_at"))
-    return rows.select(*[f.name for f in GAMES_BY_URL_SCHEMA.fields])
-
-
 def refresh_table(spark: SparkSession, table_root: str, staged: DataFrame) -> DataFrame:
     """Upsert the accepted rows of ``staged`` into the versioned games table."""
     current = versioned.read_latest(spark, table_root, GAMES_BY_URL_SCHEMA)

@@ -8,10 +8,12 @@ space is kept exactly on both write and read, and an empty cell is NULL.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crowdcast.operators.ranking import with_position
 
@@ -25,7 +27,7 @@ GAME_COLUMNS = {
     "attendance": "int",
 }
 INDEX_HEADER = ""  # the index column has an empty header name
-_READ_INDEX = "_c0"  # the name Spark gives a column with an empty header
+_READ_INDEX = "_index"
 
 _TEXT_OPTIONS = {
     "header": "true",
@@ -42,19 +44,66 @@ def _typed(col: str, kind: str) -> Column:
     return F.col(col).try_cast(kind)
 
 
+def _csv_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under ``path`` (a file, folder or glob), hidden files skipped."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    found, todo = [], list(fs.globStatus(root) or [])
+    while todo:
+        status = todo.pop()
+        name = status.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        if status.isDirectory():
+            todo.extend(fs.listStatus(status.getPath()))
+        else:
+            found.append(status.getPath().toString())
+    return sorted(found)
+
+
+def _header(spark: SparkSession, file: str) -> list[str]:
+    """The column names in the first line of one CSV file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(p.getFileSystem(conf).open(p), "UTF-8"))
+    try:
+        line = reader.readLine() or ""
+    finally:
+        reader.close()
+    return next(csv.reader([line]))
+
+
 def read_games_csv(spark: SparkSession, path: str, index_name: str = "row_index",
                    columns: dict[str, str] = GAME_COLUMNS) -> DataFrame:
     """Read every CSV file under ``path`` into typed game rows, by header name.
 
-    Files may list their columns in any order; Spark reads each file's own
-    header, and the columns are then selected and cast by name.
+    Spark's CSV reader binds columns by position, so files are grouped by
+    their header line (one small read per file); each group is scanned in
+    parallel with a positional schema of text columns, renamed from its
+    header and cast by name, and the groups are appended by name.
     """
-    raw = spark.read.options(**_TEXT_OPTIONS, inferSchema="false", enforceSchema="false").csv(path)
-    missing = [c for c in [_READ_INDEX, *columns] if c not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV files under {path} lack columns {missing}")
-    return raw.select(F.col(_READ_INDEX).try_cast("bigint").alias(index_name),
-                      *[_typed(c, k).alias(c) for c, k in columns.items()])
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in _csv_files(spark, path):
+        groups.setdefault(tuple(_header(spark, file)), []).append(file)
+    if not groups:
+        raise ValueError(f"no CSV files under {path}")
+    frames = []
+    for header, files in sorted(groups.items()):
+        missing = [c for c in columns if c not in header]
+        if INDEX_HEADER not in header or missing:
+            raise ValueError(f"CSV files {files[:3]} lack columns {missing or ['<index>']}")
+        schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(len(header))])
+        raw = spark.read.options(**_TEXT_OPTIONS).schema(schema).csv(files)
+        named = raw.toDF(*[_READ_INDEX if h == INDEX_HEADER else h for h in header])
+        frames.append(named.select(F.col(_READ_INDEX).try_cast("bigint").alias(index_name),
+                                   *[_typed(c, k).alias(c) for c, k in columns.items()]))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def write_games_csv(games: DataFrame, path: str, order: Sequence[Column] | None = None,
