@@ -53,3 +53,10 @@ def attendance_histogram(docs: DataFrame, team: str, width: float = 1000,
     raw = values.select(F.lit("raw").alias("phase"), DOC_VALUE)
     clean = values.where(F.col(DOC_VALUE) < F.lit(cap)).select(F.lit("clean").alias("phase"), DOC_VALUE)
     return histogram(raw.unionByName(clean), DOC_VALUE, width, ["phase"])
+
+
+def document_volatility(docs: DataFrame, cap: int = OUTLIER_CAP) -> DataFrame:
+    """Population deviation of clean crowds per nested home team, with counts."""
+    clean = docs.where(F.col(DOC_VALUE) < F.lit(cap))
+    return clean.groupBy(F.col("teams.home").alias("home")).agg(
+        F.stddev_pop(DOC_VALUE).alias("stddev_pop"), F.count(F.lit(1)).alias("games"))

@@ -62,14 +62,19 @@ def non_rival_mean(clean: DataFrame, rivalries: DataFrame, host: str, value: str
 
 
 def rivalry_report(clean: DataFrame, rivalries: DataFrame) -> DataFrame:
-    """Per listed (host, rival): mean against the rival, against all others, and the lift."""
+    """Per listed (host, rival): mean against the rival, against all others, and the lift.
+
+    Both halves read the same pair totals; pairs are marked as listed with
+    an outer join (not an anti join, which the optimizer would push below
+    the aggregate and so scan the games twice).
+    """
     pairs = rival_pairs(rivalries)
     totals = pair_totals(clean)
-    vs_rival = pairs.join(totals, (pairs["host"] == totals["home"]) & (pairs["rival"] == totals["visitor"]),
-                          "left").select("host", "rival", "_sum", "_n")
-    not_listed = totals.join(pairs, (totals["home"] == pairs["host"]) & (totals["visitor"] == pairs["rival"]),
-                             "left_anti")
-    vs_other = not_listed.groupBy("home").agg(F.sum("_sum").alias("_osum"), F.sum("_n").alias("_on"))
+    on = (pairs["host"] == totals["home"]) & (pairs["rival"] == totals["visitor"])
+    vs_rival = pairs.join(totals, on, "left").select("host", "rival", "_sum", "_n")
+    marked = totals.join(pairs, on, "left")
+    vs_other = (marked.where(F.col("host").isNull())
+                .groupBy("home").agg(F.sum("_sum").alias("_osum"), F.sum("_n").alias("_on")))
     report = vs_rival.join(vs_other, vs_rival["host"] == vs_other["home"], "left")
     rival_avg = _mean("_sum", "_n")
     other_avg = _mean("_osum", "_on")

@@ -119,3 +119,14 @@ SELECT season, strftime(date, '%Y-%m-%d') AS date,
        attendance AS attendence
 FROM game_results
 """
+
+
+def document_team_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population deviation of clean crowds per home team, from the document store."""
+    return doc_ops.document_volatility(game_documents(spark, data_dir))
+
+
+DOCUMENT_TEAM_VOLATILITY_SQL = """
+SELECT teams.home AS home, stddev_pop(attendence) AS stddev_pop, count(*) AS games
+FROM game_documents WHERE attendence < 25000 GROUP BY teams.home
+"""

@@ -40,7 +40,8 @@ WHERE TRY_CAST(regexp_extract(url, '(\\d{4})_games\\.html$', 1) AS INTEGER) BETW
 
 def html_select_text(spark: SparkSession, data_dir: str, path: str = DATE_PATH) -> DataFrame:
     """Text of every element on a descendant path of each page, in document order."""
-    pages = schedule_pages(spark, data_dir).where(F.col("html").isNotNull()).select("fetch_id", "html")
+    pages = page_ops.spread_pages(
+        schedule_pages(spark, data_dir).where(F.col("html").isNotNull()).select("fetch_id", "html"))
     extract = page_extractor(path, "td", "data-stat", ())
     parsed = pages.select("fetch_id", extract(F.col("html")).getField("path").alias("_t"))
     return parsed.select("fetch_id", F.posexplode("_t").alias("pos", "text")).select(
@@ -49,7 +50,8 @@ def html_select_text(spark: SparkSession, data_dir: str, path: str = DATE_PATH)
 
 def _cells(spark: SparkSession, data_dir: str, values) -> DataFrame:
     values = list(values)
-    pages = schedule_pages(spark, data_dir).where(F.col("html").isNotNull()).select("fetch_id", "html")
+    pages = page_ops.spread_pages(
+        schedule_pages(spark, data_dir).where(F.col("html").isNotNull()).select("fetch_id", "html"))
     extract = page_extractor("", "td", "data-stat", values)
     parsed = pages.select("fetch_id", extract(F.col("html")).alias("_x"))
     per_field = parsed.select("fetch_id", F.inline(F.array(*[
