@@ -24,10 +24,13 @@ def test_quantiles_within_rank_error(spark, data_root):
         assert got.games == len(vals)
         for q, v in ((0.5, got.p50), (0.9, got.p90)):
             assert v in vals
-            below = sum(1 for x in vals if x <= v)
+            # v holds the ranks count(< v) + 1 .. count(<= v); with repeated
+            # values (sell-outs) one of them must lie within q +- 1%.
+            under = sum(1 for x in vals if x < v)
+            upto = sum(1 for x in vals if x <= v)
             lo = math.floor((q - 0.01) * len(vals))
             hi = math.ceil((q + 0.01) * len(vals))
-            assert lo <= below <= max(hi, 1), (home, q, v, below, len(vals))
+            assert under <= hi and upto >= lo, (home, q, v, under, upto, len(vals))
 
 
 def test_distinct_visitors_within_five_percent(spark, data_root):
