@@ -20,6 +20,7 @@ from crowdcast.ml import features as feat
 from crowdcast.ml import metrics as met
 from crowdcast.ml import models as mdl
 from crowdcast.operators import panel as panel_ops
+from crowdcast.operators.partitioning import spread
 from crowdcast.plans.seasons import panel_of
 from crowdcast.session import shared_path
 from crowdcast.sources.tables import game_results
@@ -37,7 +38,7 @@ FOREST_SEED = 42
 def matchup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows with ``in_training`` (seeded hash of row_index) and a CV fold."""
     rows = feat.model_rows(game_results(spark, data_dir)).select("row_index", "home", "visitor", "attendance")
-    return rows.withColumns({
+    return spread(rows, "row_index").withColumns({
         "in_training": feat.split_flag(["row_index"], SPLIT_SHARE, SPLIT_SEED),
         "fold": feat.fold_column(["row_index"], 3, FOLD_SEED),
     })
@@ -162,7 +163,10 @@ def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, tre
         return CrossValidatorModel.load(f"{path}/search"), encoded
     except Exception:
         log.info("no saved forest search at %s; fitting", path)
-    train = encoded.where(F.col("in_training")).select("features", "attendance", "fold").persist()
+    # Up to ``parallelism`` fits run at once, so each one gets a share of the
+    # partitions: the cores stay busy without many tiny tasks per tree level.
+    train = encoded.where(F.col("in_training")).select("features", "attendance", "fold")
+    train = train.coalesce(max(1, train.rdd.getNumPartitions() // parallelism)).persist()
     cv_model = mdl.tune_forest(train, depths, trees, fold_col="fold", seed=FOREST_SEED, parallelism=parallelism)
     train.unpersist()
     cv_model.write().overwrite().save(f"{path}/search")
