@@ -1,7 +1,7 @@
 """Jobs over saved schedule-page fetches: extraction, checks and ingestion.
 
 The page extractor runs once per fetch.  Jobs that use its output more than
-once (verdicts, quarantine, game rows, exports) first stage the parsed
+once (rejection reasons, quarantine, game rows, exports) first stage the parsed
 lists -- without the page bodies -- as a checkpoint in the shared folder,
 so later steps neither parse again nor depend on a long lineage.
 """
@@ -89,18 +89,18 @@ def check_field_counts(spark: SparkSession, data_dir: str, on_error: str = "flag
     return page_ops.check_counts(page_ops.extract_lists(pages), on_error)
 
 
-def staged_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetch with its parsed lists and verdict, checkpointed without bodies."""
+def staged_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch with its parsed lists and rejection reason, checkpointed without bodies."""
     pages = schedule_pages(spark, data_dir)
-    judged = page_ops.with_verdict(page_ops.extract_lists(pages))
-    return judged.drop("html").checkpoint(eager=True)
+    checked = page_ops.with_rejection_reason(page_ops.extract_lists(pages))
+    return checked.drop("html").checkpoint(eager=True)
 
 
 def page_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected fetch with the first failed check as its reason."""
     pages = schedule_pages(spark, data_dir)
-    judged = page_ops.with_verdict(page_ops.extract_lists(pages))
-    return judged.where(F.col("reason").isNotNull()).select(
+    checked = page_ops.with_rejection_reason(page_ops.extract_lists(pages))
+    return checked.where(F.col("reason").isNotNull()).select(
         "fetch_id", "url", "fetched_at", "status_code", "reason")
 
 
@@ -133,7 +133,7 @@ def ingest_season_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     writes the same files.  Returns the games as read back.
     """
     out_dir = out_dir or shared_path(spark, "ingest", _folder_key(data_dir))
-    staged = staged_verdicts(spark, data_dir)
+    staged = staged_fetches(spark, data_dir)
     (staged.where(F.col("reason").isNotNull())
      .select("fetch_id", "url", "fetched_at", "status_code", "reason")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
@@ -164,4 +164,4 @@ def refresh_games_from_pages(spark: SparkSession, data_dir: str, table_root: str
     leaves the table's content unchanged.
     """
     table_root = table_root or shared_path(spark, "tables", "games_by_url", _folder_key(data_dir))
-    return refresh_table(spark, table_root, staged_verdicts(spark, data_dir))
+    return refresh_table(spark, table_root, staged_fetches(spark, data_dir))

@@ -1,6 +1,6 @@
 """Streaming refresh of the games table from arriving schedule-page fetches.
 
-Each micro-batch of fetches is parsed once, judged, and split: rejected
+Each micro-batch of fetches is parsed once, checked, and split: rejected
 fetches go to a quarantine folder with their reason, accepted ones are
 upserted into the url-keyed games table.  The upsert keeps, per url, the
 rows of the fetch with the greatest (fetched_at, fetch_id), so a late
@@ -39,15 +39,15 @@ def run_page_refresh(spark: SparkSession, source_dir: str, table_root: str, quar
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        judged = page_ops.with_verdict(page_ops.extract_lists(batch)).drop("html").persist()
-        (judged.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        checked = page_ops.with_rejection_reason(page_ops.extract_lists(batch)).drop("html").persist()
+        (checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
          .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
         earlier = [v for v in versioned.versions(s, table_root) if v <= batch_id]
         current = (s.read.schema(GAMES_BY_URL_SCHEMA).parquet(versioned.version_path(table_root, earlier[-1]))
                    if earlier else None)
-        merged = page_ops.upsert_by_url(current, accepted_rows(judged))
+        merged = page_ops.upsert_by_url(current, accepted_rows(checked))
         versioned.write_version(merged, table_root, batch_id + 1)
-        judged.unpersist()
+        checked.unpersist()
 
     writer = fetches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

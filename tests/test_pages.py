@@ -90,7 +90,7 @@ def _pages_df(spark, rows):
     return spark.createDataFrame(rows, SCHEDULE_PAGES_SCHEMA)
 
 
-def test_verdicts_in_check_order(spark):
+def test_rejection_reasons_in_check_order(spark):
     t = dt.datetime(2019, 5, 1)
     good = page(row("2018-10-06", "A", 2, "B", 4, "15,420"))
     missing_cell = good.replace('<td data-stat="attendance">15,420</td>', "")
@@ -102,10 +102,10 @@ def test_verdicts_in_check_order(spark):
         (4, "https://x/leagues/L_2019_games.html", t, None, missing_cell),
         (5, "https://x/leagues/L_2019_games.html", t, 200, empty_value),
     ])
-    judged = page_ops.with_verdict(page_ops.extract_lists(pages))
-    reasons = {r.fetch_id: r.reason for r in judged.collect()}
+    checked = page_ops.with_rejection_reason(page_ops.extract_lists(pages))
+    reasons = {r.fetch_id: r.reason for r in checked.collect()}
     assert reasons == {1: None, 2: "status", 3: "no_body", 4: "counts", 5: "value"}
-    rows = page_ops.game_rows(judged.where("reason is null")).collect()
+    rows = page_ops.game_rows(checked.where("reason is null")).collect()
     assert [(r.season, r.pos, r.date, r.visitor, r.home, r.visitor_goals, r.home_goals, r.attendance)
             for r in rows] == [(2019, 0, dt.date(2018, 10, 6), "A", "B", 2, 4, 15420)]
     flagged = {r.fetch_id: r.ok for r in page_ops.check_counts(page_ops.extract_lists(pages)).collect()}
