@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crowdcast.operators import documents as doc_ops
+from crowdcast.operators.cleaning import OUTLIER_CAP
 from crowdcast.session import shared_path
 from crowdcast.sources import documents as doc_io
 from crowdcast.sources.tables import GAME_DOCUMENTS_SCHEMA, game_documents, game_results, table_path
 
 HOT_HOST = "Ironvale Centurions"
 
+log = logging.getLogger(__name__)
+
 
 def team_attendance_values(spark: SparkSession, data_dir: str, team: str = HOT_HOST) -> DataFrame:
     """One home team's crowd values from the documents, outliers included."""
@@ -23,8 +30,21 @@ SELECT doc_id, attendence FROM game_documents WHERE teams.home = '{HOT_HOST}'
 
 
 def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per home team: documents and largest crowd, before and after cleaning."""
-    return doc_ops.outlier_review(game_documents(spark, data_dir))
+    """Per home team: documents and largest crowd, before and after cleaning.
+
+    The total number of clean documents is logged and recorded under
+    ``reports/outlier_review/<input key>/clean_documents``.
+    """
+    docs = game_documents(spark, data_dir)
+    total = docs.agg(F.count_if(F.col("attendence") < F.lit(OUTLIER_CAP)).alias("clean_documents"))
+    path = shared_path(spark, "reports", "outlier_review", _folder_key(data_dir), "clean_documents")
+    total.write.mode("overwrite").parquet(path)
+    log.info("clean documents: %d", spark.read.parquet(path).first()["clean_documents"])
+    return doc_ops.outlier_review(docs)
+
+
+def _folder_key(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 OUTLIER_REVIEW_SQL = """

@@ -97,8 +97,18 @@ def scale_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model row's part: training (about 70%) or held out, repeatably."""
-    return matchup_rows(spark, data_dir).select("row_index", "in_training")
+    """Each model row's part: training (about 70%) or held out, repeatably.
+
+    Both parts stay cached for the fits that follow, and their sizes are
+    logged and recorded under ``models/split/<input key>/split_sizes``.
+    """
+    rows = matchup_rows(spark, data_dir).persist()
+    sizes = split_sizes(rows)
+    base = shared_path(spark, "models", "split", _input_key(rows, "split", SPLIT_SHARE, SPLIT_SEED))
+    _record(sizes, f"{base}/split_sizes")
+    recorded = spark.read.parquet(f"{base}/split_sizes").first()
+    log.info("training rows: %d, held-out rows: %d", recorded["training"], recorded["held_out"])
+    return rows.select("row_index", "in_training")
 
 
 # ---------------------------------------------------------------- matchup linear model
