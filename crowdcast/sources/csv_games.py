@@ -28,6 +28,10 @@ GAME_COLUMNS = {
 }
 INDEX_HEADER = ""  # the index column has an empty header name
 _READ_INDEX = "_index"
+# Spark writes an empty string as "" and NULL as nothing, but its reader
+# folds both into NULL.  Quoted empty cells are read as this marker instead
+# and turned back into empty strings.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 _TEXT_OPTIONS = {
     "header": "true",
@@ -37,11 +41,12 @@ _TEXT_OPTIONS = {
 
 
 def _typed(col: str, kind: str) -> Column:
+    text = F.when(F.col(col) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(col))
     if kind == "date":
-        return F.try_to_date(F.col(col), "yyyy-MM-dd")
+        return F.try_to_date(text, "yyyy-MM-dd")
     if kind == "string":
-        return F.col(col)
-    return F.col(col).try_cast(kind)
+        return text
+    return text.try_cast(kind)
 
 
 def _csv_files(spark: SparkSession, path: str) -> list[str]:
@@ -96,9 +101,9 @@ def read_games_csv(spark: SparkSession, path: str, index_name: str = "row_index"
         if INDEX_HEADER not in header or missing:
             raise ValueError(f"CSV files {files[:3]} lack columns {missing or ['<index>']}")
         schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(len(header))])
-        raw = spark.read.options(**_TEXT_OPTIONS).schema(schema).csv(files)
+        raw = spark.read.options(**_TEXT_OPTIONS, emptyValue=_EMPTY_MARK).schema(schema).csv(files)
         named = raw.toDF(*[_READ_INDEX if h == INDEX_HEADER else h for h in header])
-        frames.append(named.select(F.col(_READ_INDEX).try_cast("bigint").alias(index_name),
+        frames.append(named.select(_typed(_READ_INDEX, "bigint").alias(index_name),
                                    *[_typed(c, k).alias(c) for c, k in columns.items()]))
     out = frames[0]
     for f in frames[1:]:
