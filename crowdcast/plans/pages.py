@@ -48,11 +48,11 @@ def html_select_text(spark: SparkSession, data_dir: str, path: str = DATE_PATH)
         "fetch_id", F.col("pos").cast("int").alias("pos"), "text")
 
 
-def _cells(spark: SparkSession, data_dir: str, values) -> DataFrame:
+def _cells(spark: SparkSession, data_dir: str, values, tag: str = "td", attr: str = "data-stat") -> DataFrame:
     values = list(values)
     pages = page_ops.spread_pages(
         schedule_pages(spark, data_dir).where(F.col("html").isNotNull()).select("fetch_id", "html"))
-    extract = page_extractor("", "td", "data-stat", values)
+    extract = page_extractor("", tag, attr, values)
     parsed = pages.select("fetch_id", extract(F.col("html")).alias("_x"))
     per_field = parsed.select("fetch_id", F.inline(F.array(*[
         F.struct(F.lit(v).alias("field"), cell_field(F.col("_x"), values, v).alias("texts"))
@@ -61,9 +61,10 @@ def _cells(spark: SparkSession, data_dir: str, values) -> DataFrame:
         "fetch_id", "field", F.col("pos").cast("int").alias("pos"), "text")
 
 
-def html_cells_by_attr(spark: SparkSession, data_dir: str, values=SCHEDULE_FIELDS) -> DataFrame:
-    """Text of every ``td`` whose data-stat is one of ``values``, per field in document order."""
-    return _cells(spark, data_dir, values)
+def html_cells_by_attr(spark: SparkSession, data_dir: str, values=SCHEDULE_FIELDS, tag: str = "td",
+                       attr: str = "data-stat") -> DataFrame:
+    """Text of every ``tag`` element whose ``attr`` is one of ``values``, per value in document order."""
+    return _cells(spark, data_dir, values, tag, attr)
 
 
 def parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
