@@ -4,7 +4,10 @@ Page parsing and model fitting cost far more per row than reading does, and
 they run one task per input split.  A large input already arrives in many
 splits and is left alone; an input with fewer splits than the cluster has
 cores -- which can only be a small one, since splits are bounded in size --
-is redistributed by a hash of its key so that every core gets work.
+is redistributed by a hash of its key so that every core gets work.  Rows
+are then sorted by the key inside each task: row order after a shuffle
+depends on the order map outputs arrive, and steps that draw random numbers
+row by row (the forest's bootstrap weights) must see a repeatable order.
 """
 
 from __future__ import annotations
@@ -17,4 +20,4 @@ def spread(df: DataFrame, key: str, min_tasks: int | None = None) -> DataFrame:
     target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, key)
+    return df.repartition(target, key).sortWithinPartitions(key)
