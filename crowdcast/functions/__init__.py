@@ -1,0 +1 @@
+"""Column-level helpers: count parsing and the schedule-page extractor."""

@@ -1,0 +1 @@
+"""Model rows, encoders, splits, MLlib fits, the forest search and metrics."""

@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out building blocks of the jobs."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, documents, header CSV, versioned tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving game rows and page fetches."""
