@@ -7,8 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from crowdcast.operators import pages as page_ops
 from crowdcast.session import shared_path
 from crowdcast.sources import csv_games, documents as doc_io
+from crowdcast.sources.pages import read_saved_pages
 from crowdcast.sources.tables import GAME_RESULTS_SCHEMA
 
 T0 = dt.datetime(2019, 1, 1, 12, 0)
@@ -59,3 +61,26 @@ def test_documents_round_trip_keeps_null_fields(spark):
     back = doc_io.read_documents(spark, folder)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
     assert back.where(F.col("teams").isNull() | F.col("score").isNull()).count() == 0
+
+
+def test_saved_page_files_read_as_fetches(spark, tmp_path):
+    # A made-up saved page with one schedule row.
+    body = ('<table><tr><th><a href="/b">2018-10-06</a></th><td data-stat="visitor_team_name">A</td>'
+            '<td data-stat="visitor_goals">1</td><td data-stat="home_team_name">B</td>'
+            '<td data-stat="home_goals">2</td><td data-stat="attendance">1,234</td></tr></table>')
+    (tmp_path / "L1_2019_games.html").write_text(body, encoding="utf-8")
+    pages = read_saved_pages(spark, str(tmp_path))
+    seasons = page_ops.read_pages(pages).collect()
+    assert [(r.season, r.status_code) for r in seasons] == [(2019, 200)]
+    checked = page_ops.with_rejection_reason(page_ops.extract_lists(pages))
+    rows = page_ops.game_rows(checked.where("reason is null")).collect()
+    assert [(r.season, r.home, r.attendance) for r in rows] == [(2019, "B", 1234)]
+
+
+def test_single_array_documents_read_with_multiline(spark, tmp_path):
+    # A made-up document file in the indented single-array layout.
+    text = ('[\n  {"season": 2019, "date": "2018-10-06",\n   "teams": {"home": "B", "visitor": "A"},\n'
+            '   "score": {"home": 2, "visitor": 1},\n   "attendence": 1234}\n]\n')
+    (tmp_path / "games.json").write_text(text, encoding="utf-8")
+    docs = doc_io.read_documents(spark, str(tmp_path / "games.json"), multiLine="true").collect()
+    assert [(d.season, d.teams.home, d.score.home, d.attendence) for d in docs] == [(2019, "B", 2, 1234)]
