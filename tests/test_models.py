@@ -81,3 +81,14 @@ def test_grid_ties_go_to_smaller_depth_then_fewer_trees(spark):
 
     rows = mdl.grid_scores(spark, Fake(None)).collect()
     assert [(r.max_depth, r.num_trees) for r in rows if r.best] == [(2, 4)]
+
+
+def test_index_table_matches_the_fitted_indexer(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    table = {(r.column, r.name): r.idx for r in models.index_teams(spark, data_dir).collect()}
+    encoded = models.encoded_matchup_rows(spark, data_dir)
+    fitted = set()
+    for role in ("home", "visitor"):
+        for r in encoded.select(role, f"{role}_idx").distinct().collect():
+            fitted.add(((role, r[0]), int(r[1])))
+    assert fitted == set(table.items())
