@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdcast.session import reliable_checkpoint
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the record number here
 
 
@@ -39,8 +41,8 @@ def with_position(df: DataFrame, order: Sequence[Column], groups: Sequence[str]
     tagged = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
-              .checkpoint(eager=True))
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
+    tagged = reliable_checkpoint(tagged)
     runs = (tagged.groupBy("_task", *groups)
             .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,7 +18,7 @@ from crowdcast.functions.counts import parse_count
 from crowdcast.functions.html import DATE_PATH, SCHEDULE_FIELDS, cell_field, page_extractor
 from crowdcast.operators import pages as page_ops
 from crowdcast.operators.pages import GAMES_BY_URL_SCHEMA, accepted_rows
-from crowdcast.session import shared_path
+from crowdcast.session import reliable_checkpoint, shared_path
 from crowdcast.sources import csv_games, documents as doc_io, versioned
 from crowdcast.sources.tables import schedule_pages
 
@@ -94,7 +94,7 @@ def staged_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetch with its parsed lists and rejection reason, checkpointed without bodies."""
     pages = schedule_pages(spark, data_dir)
     checked = page_ops.with_rejection_reason(page_ops.extract_lists(pages))
-    return checked.drop("html").checkpoint(eager=True)
+    return reliable_checkpoint(checked.drop("html"))
 
 
 def page_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

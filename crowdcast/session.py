@@ -87,3 +87,21 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared work folder for one run."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(spark)}/crowdcast/checkpoints")
+
+
+def reliable_checkpoint(df):
+    """``df`` written once to the shared checkpoint folder, lineage cut.
+
+    Used where a result is read more than once and recomputing it could give
+    different rows (sampling-based partitioning) or would repeat costly work
+    (page parsing).  The files survive the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
