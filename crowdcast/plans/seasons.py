@@ -24,10 +24,12 @@ PANEL_CTE = (CLEAN_CTE + ", panel AS (SELECT season, home, avg(attendance) AS av
 
 
 def clean_games(spark: SparkSession, data_dir: str, cap: int = OUTLIER_CAP) -> DataFrame:
+    """Game rows with a known crowd strictly below ``cap`` (the input of every season job)."""
     return drop_outliers(game_results(spark, data_dir), cap=cap)
 
 
 def panel_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (season, home) panel of clean games, for the jobs built on it."""
     return panel_ops.season_panel(clean_games(spark, data_dir).select("season", "home", "attendance"))
 
 
