@@ -144,3 +144,34 @@ SELECT CAST(row_number() OVER (ORDER BY season, date NULLS FIRST, row_index) - 1
        season, date, visitor, home, visitor_goals, home_goals, attendance
 FROM game_results
 """
+
+
+def latest_game_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per game (season, date, home, visitor), keeping the copy reported last."""
+    return game_ops.latest_reports(game_results(spark, data_dir))
+
+
+LATEST_GAME_REPORTS_SQL = """
+SELECT row_index, season, date, visitor, home, visitor_goals, home_goals, attendance, reported_at, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY season, date, home, visitor) AS copies,
+             row_number() OVER (PARTITION BY season, date, home, visitor
+                                ORDER BY reported_at DESC, row_index DESC) AS rn
+      FROM game_results)
+WHERE rn = 1
+"""
+
+
+def report_delays(spark: SparkSession, data_dir: str, late_days: float = 20.0) -> DataFrame:
+    """Per season and home team: how many rows were reported more than ``late_days`` late."""
+    return game_ops.report_delays(game_results(spark, data_dir), late_days)
+
+
+REPORT_DELAYS_SQL = """
+WITH d AS (SELECT season, home,
+                  (epoch(reported_at) - epoch(CAST(date AS TIMESTAMP))) / 86400.0 AS delay
+           FROM game_results)
+SELECT season, home, count(*) AS games, count(*) FILTER (WHERE delay > 20) AS late,
+       CAST(count(*) FILTER (WHERE delay > 20) AS DOUBLE) / count(*) AS late_share,
+       max(delay) AS max_delay_days
+FROM d GROUP BY season, home
+"""
