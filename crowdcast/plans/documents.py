@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowdcast.operators import documents as doc_ops
 from crowdcast.operators.cleaning import OUTLIER_CAP
-from crowdcast.session import shared_path
+from crowdcast.session import folder_key, shared_path
 from crowdcast.sources import documents as doc_io
 from crowdcast.sources.tables import GAME_DOCUMENTS_SCHEMA, game_documents, game_results, table_path
 
@@ -37,16 +36,12 @@ def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = game_documents(spark, data_dir)
     total = docs.agg(F.count_if(F.col("attendence") < F.lit(OUTLIER_CAP)).alias("clean_documents"))
-    path = shared_path(spark, "reports", "outlier_review", _folder_key(data_dir), "clean_documents")
+    path = shared_path(spark, "reports", "outlier_review", folder_key(data_dir), "clean_documents")
     total.write.mode("overwrite").parquet(path)
     log.info("clean documents: %d", spark.read.parquet(path).first()["clean_documents"])
     return doc_ops.outlier_review(docs)
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 OUTLIER_REVIEW_SQL = """
 SELECT teams.home AS home, count(*) AS n_raw,
        count(*) FILTER (WHERE attendence < 25000) AS n_clean,
@@ -110,7 +105,7 @@ def ingest_game_documents(spark: SparkSession, data_dir: str, out_path: str | No
     Every document gives one row (repeated games included).  The flat table
     replaces earlier output at ``out_path`` and is returned as read back.
     """
-    out_path = out_path or shared_path(spark, "tables", "games_from_documents")
+    out_path = out_path or shared_path(spark, "tables", "games_from_documents", folder_key(data_dir))
     docs = doc_io.read_documents(spark, table_path(data_dir, "game_documents"), "parquet",
                                  GAME_DOCUMENTS_SCHEMA)
     flat = doc_io.flatten_documents(docs)
@@ -127,7 +122,7 @@ FROM game_documents
 
 def export_game_documents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write every game row as a JSON Lines document and read the documents back."""
-    out_path = out_path or shared_path(spark, "exports", "game_documents")
+    out_path = out_path or shared_path(spark, "exports", "game_documents", folder_key(data_dir))
     doc_io.write_documents(doc_io.to_documents(game_results(spark, data_dir)), out_path)
     return doc_io.read_documents(spark, out_path)
 

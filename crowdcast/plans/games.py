@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdcast.operators import cleaning, games as game_ops, profile as profile_ops
-from crowdcast.session import shared_path
+from crowdcast.session import folder_key, shared_path
 from crowdcast.sources import csv_games
 from crowdcast.sources.tables import game_results
 
@@ -131,7 +131,7 @@ def export_game_csv(spark: SparkSession, data_dir: str, out_path: str | None = N
     The index numbers rows by season, then date (NULL first), then row
     index; earlier output at ``out_path`` is replaced.
     """
-    out_path = out_path or shared_path(spark, "exports", "game_csv")
+    out_path = out_path or shared_path(spark, "exports", "game_csv", folder_key(data_dir))
     order = [F.col("season").asc(), F.col("date").asc_nulls_first(), F.col("row_index").asc()]
     games = game_results(spark, data_dir)
     csv_games.write_games_csv(games.select("row_index", *csv_games.GAME_COLUMNS), out_path, order=order,

@@ -8,8 +8,6 @@ so later steps neither parse again nor depend on a long lineage.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +16,7 @@ from crowdcast.functions.counts import parse_count
 from crowdcast.functions.html import DATE_PATH, SCHEDULE_FIELDS, cell_field, page_extractor
 from crowdcast.operators import pages as page_ops
 from crowdcast.operators.pages import GAMES_BY_URL_SCHEMA, accepted_rows
-from crowdcast.session import reliable_checkpoint, shared_path
+from crowdcast.session import folder_key, reliable_checkpoint, shared_path
 from crowdcast.sources import csv_games, documents as doc_io, versioned
 from crowdcast.sources.tables import schedule_pages
 
@@ -119,10 +117,6 @@ GAMES_FROM_PAGES_SCHEMA = T.StructType([
 ])
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def ingest_season_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved fetches -> validated games, quarantine, documents and indexed CSV.
 
@@ -133,7 +127,7 @@ def ingest_season_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     output is a deterministic function of the input, so a rerun after a stop
     writes the same files.  Returns the games as read back.
     """
-    out_dir = out_dir or shared_path(spark, "ingest", _folder_key(data_dir))
+    out_dir = out_dir or shared_path(spark, "ingest", folder_key(data_dir))
     staged = staged_fetches(spark, data_dir)
     (staged.where(F.col("reason").isNotNull())
      .select("fetch_id", "url", "fetched_at", "status_code", "reason")
@@ -164,5 +158,5 @@ def refresh_games_from_pages(spark: SparkSession, data_dir: str, table_root: str
     fetches never replace newer rows, and rerunning on the same input
     leaves the table's content unchanged.
     """
-    table_root = table_root or shared_path(spark, "tables", "games_by_url", _folder_key(data_dir))
+    table_root = table_root or shared_path(spark, "tables", "games_by_url", folder_key(data_dir))
     return refresh_table(spark, table_root, staged_fetches(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from crowdcast.operators import panel as panel_ops
 from crowdcast.operators.cleaning import OUTLIER_CAP, drop_outliers
-from crowdcast.session import shared_path
+from crowdcast.session import folder_key, shared_path
 from crowdcast.sources.tables import game_results
 
 HOT_HOST = "Ironvale Centurions"
@@ -117,7 +117,7 @@ def season_attendance_report(spark: SparkSession, data_dir: str, out_path: str |
     The table replaces any earlier output at ``out_path`` (by default a
     folder under the shared work folder) and is returned as read back.
     """
-    out_path = out_path or shared_path(spark, "reports", "season_attendance")
+    out_path = out_path or shared_path(spark, "reports", "season_attendance", folder_key(data_dir))
     report = panel_ops.season_report(clean_games(spark, data_dir).select("season", "home", "attendance"), limit)
     report.write.mode("overwrite").partitionBy("season").parquet(out_path)
     back = spark.read.schema(REPORT_SCHEMA).parquet(out_path)

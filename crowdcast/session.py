@@ -9,6 +9,7 @@ setting is absent *and* Spark runs in local mode (tests, laptops).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -105,3 +106,8 @@ def reliable_checkpoint(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def folder_key(data_dir: str) -> str:
+    """A short stable key for a table folder, to keep outputs of different inputs apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
