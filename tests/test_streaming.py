@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from crowdcast.operators import panel as panel_ops
 from crowdcast.operators.cleaning import drop_outliers
 from crowdcast.session import shared_path
-from crowdcast.sources.tables import game_results
+from crowdcast.plans.pages import refresh_games_from_pages
+from crowdcast.sources.tables import game_results, schedule_pages
+from crowdcast.streaming import pages as page_stream
 from crowdcast.streaming import panel as panel_stream
 from tests.conftest import rows_equal
 
@@ -49,3 +51,23 @@ def test_panel_and_alerts_survive_a_restart(spark, data_root):
     expect = games.where("attendance >= 25000").select("row_index")
     assert alerts.count() == expect.count()
     assert alerts.select("row_index").distinct().count() == expect.count()
+
+
+def test_page_refresh_survives_a_restart_with_old_fetches_arriving_late(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    run = shared_path(spark, "test_streams", uuid.uuid4().hex)
+    fetches = schedule_pages(spark, data_dir)
+    stamps = fetches.select(F.unix_timestamp("fetched_at").alias("s"))
+    mid = stamps.approxQuantile("s", [0.5], 0.0)[0]
+    fetches.where(F.unix_timestamp("fetched_at") > mid).repartition(2).write.parquet(f"{run}/source/newer")
+    q = page_stream.run_page_refresh(spark, f"{run}/source/*", f"{run}/games", f"{run}/quarantine",
+                                     f"{run}/ckpt", files_per_batch=1)
+    q.awaitTermination()
+    fetches.where(F.unix_timestamp("fetched_at") <= mid).repartition(2).write.parquet(f"{run}/source/older")
+    page_stream.run_page_refresh(spark, f"{run}/source/*", f"{run}/games", f"{run}/quarantine",
+                                 f"{run}/ckpt", files_per_batch=1).awaitTermination()
+    got = page_stream.current_games(spark, f"{run}/games")
+    want = refresh_games_from_pages(spark, data_dir, table_root=f"{run}/batch_table")
+    rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    rejected = spark.read.parquet(f"{run}/quarantine").select("fetch_id").distinct().count()
+    assert rejected > 0
