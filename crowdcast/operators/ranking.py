@@ -32,13 +32,13 @@ def with_position(df: DataFrame, order: Sequence[Column], groups: Sequence[str]
     ``order`` must be a total order within a group (add a unique tie-break
     column) so that positions are repeatable.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_keys(groups, order)
     # Range bounds come from sampling, and each use of an unmaterialised
     # plan may sample anew; the tagged rows are therefore checkpointed once
-    # so that the offsets and the rows they are joined to agree.
-    tagged = (df.repartitionByRange(n, *keys)
+    # so that the offsets and the rows they are joined to agree.  Without a
+    # fixed partition count, adaptive execution may coalesce small ranges.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    tagged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
