@@ -158,9 +158,13 @@ def matchup_forest(spark: SparkSession, data_dir: str, max_depth: int = 5, num_t
 
 
 def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES,
-                 parallelism: int = 8) -> tuple[CrossValidatorModel, DataFrame]:
+                 parallelism: int | None = None) -> tuple[CrossValidatorModel, DataFrame]:
     """The cross-validated forest search, fitted once per input and grid.
 
+    By default twice as many fits run at once as the cluster has cores:
+    each fit chooses its splits on the driver between passes over the data,
+    and the extra fits keep the executors busy meanwhile.
+
     Returns the fitted search (with its refitted best forest) and the
     encoded model rows.  The search is saved under the shared folder, keyed
     by a fingerprint of the model rows and the grid, and loaded from there
@@ -173,6 +177,7 @@ def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, tre
         return CrossValidatorModel.load(f"{path}/search"), encoded
     except Exception:
         log.info("no saved forest search at %s; fitting", path)
+    parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
     # Up to ``parallelism`` fits run at once, so each one gets a share of the
     # partitions: the cores stay busy without many tiny tasks per tree level.
     train = encoded.where(F.col("in_training")).select("features", "attendance", "fold")
