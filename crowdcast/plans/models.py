@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,23 +157,23 @@ def matchup_forest(spark: SparkSession, data_dir: str, max_depth: int = 5, num_t
 
 
 def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES,
-                 parallelism: int | None = None) -> tuple[CrossValidatorModel, DataFrame]:
+                 parallelism: int | None = None) -> tuple[mdl.ForestSearch, DataFrame]:
     """The cross-validated forest search, fitted once per input and grid.
 
     By default twice as many fits run at once as the cluster has cores:
     each fit chooses its splits on the driver between passes over the data,
     and the extra fits keep the executors busy meanwhile.
 
-    Returns the fitted search (with its refitted best forest) and the
-    encoded model rows.  The search is saved under the shared folder, keyed
-    by a fingerprint of the model rows and the grid, and loaded from there
-    when it exists.
+    Returns the search (scores and the refitted best forest) and the encoded
+    model rows.  The search is saved under the shared folder, keyed by a
+    fingerprint of the model rows and the grid, and loaded from there when it
+    exists.
     """
     encoded = encoded_matchup_rows(spark, data_dir)
     key = _input_key(encoded, "forest", tuple(depths), tuple(trees), FOLD_SEED, FOREST_SEED)
     path = shared_path(spark, "models", "forest_tuning", key)
     try:
-        return CrossValidatorModel.load(f"{path}/search"), encoded
+        return mdl.load_search(spark, path), encoded
     except Exception:
         log.info("no saved forest search at %s; fitting", path)
     parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
@@ -182,12 +181,12 @@ def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, tre
     # partitions: the cores stay busy without many tiny tasks per tree level.
     train = encoded.where(F.col("in_training")).select("features", "attendance", "fold")
     train = train.coalesce(max(1, train.rdd.getNumPartitions() // parallelism)).persist()
-    cv_model = mdl.tune_forest(train, depths, trees, fold_col="fold", seed=FOREST_SEED, parallelism=parallelism)
+    search = mdl.tune_forest(train, depths, trees, fold_col="fold", seed=FOREST_SEED, parallelism=parallelism)
     train.unpersist()
-    cv_model.write().overwrite().save(f"{path}/search")
-    held = cv_model.bestModel.transform(encoded.where(~F.col("in_training")))
+    held = search.model.transform(encoded.where(~F.col("in_training")))
     _record(met.regression_metrics(held, "attendance"), f"{path}/holdout_metrics")
-    return cv_model, encoded
+    mdl.save_search(spark, search, path)
+    return search, encoded
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES) -> DataFrame:
@@ -196,15 +195,15 @@ def forest_tuning(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, tr
     The best pair is refitted on all training rows and scores the held-out
     rows; those holdout metrics are recorded with the search.
     """
-    cv_model, _ = tuned_forest(spark, data_dir, depths, trees)
-    return mdl.grid_scores(spark, cv_model)
+    search, _ = tuned_forest(spark, data_dir, depths, trees)
+    return mdl.grid_scores(spark, search)
 
 
 def model_params(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES) -> DataFrame:
     """Settings of the forest estimator searched over and of the winning forest."""
-    cv_model, _ = tuned_forest(spark, data_dir, depths, trees)
+    search, _ = tuned_forest(spark, data_dir, depths, trees)
     estimator = mdl.forest(seed=FOREST_SEED)
-    best = cv_model.bestModel.stages[-1]
+    best = search.model.stages[-1]
     return mdl.param_rows(spark, [("estimator", estimator), ("best_forest", best)])
 
 
@@ -269,8 +268,8 @@ def regression_metrics(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTH
     season = met.regression_metrics(lag_model.transform(lag.where(~F.col("in_training"))), "year4")
     _, _, scored = _fit_matchup_linear(spark, data_dir)
     matchup = met.regression_metrics(scored.where(~F.col("in_training")), "actual")
-    cv_model, encoded = tuned_forest(spark, data_dir, depths, trees)
-    held = cv_model.bestModel.transform(encoded.where(~F.col("in_training")))
+    search, encoded = tuned_forest(spark, data_dir, depths, trees)
+    held = search.model.transform(encoded.where(~F.col("in_training")))
     tuned = met.regression_metrics(held, "attendance")
     parts = [season.select(F.lit("season_linear").alias("model"), "*"),
              matchup.select(F.lit("matchup_linear").alias("model"), "*"),

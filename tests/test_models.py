@@ -69,18 +69,17 @@ def test_small_search_scores_every_point_and_marks_the_best(spark, small_dir):
     assert (int(chosen["maxDepth"]), int(chosen["numTrees"])) == (best[0].max_depth, best[0].num_trees)
 
 
-def test_grid_ties_go_to_smaller_depth_then_fewer_trees(spark):
-    class Fake:
-        def __init__(self, est):
-            rf = mdl.forest()
-            self._maps = [{rf.maxDepth: d, rf.numTrees: t} for d, t in ((3, 2), (2, 5), (2, 4))]
-            self.avgMetrics = [1.0, 1.0, 1.0]
-
-        def getEstimatorParamMaps(self):
-            return self._maps
-
-    rows = mdl.grid_scores(spark, Fake(None)).collect()
-    assert [(r.max_depth, r.num_trees) for r in rows if r.best] == [(2, 4)]
+def test_grid_ties_go_to_smaller_depth_then_fewer_trees():
+    assert mdl.pick_best([(3, 2, 1.0), (2, 5, 1.0), (2, 4, 1.0), (1, 1, 2.0)]) == (2, 4)
+
+
+def test_search_refits_its_best_pair(spark, small_dir):
+    train = models.encoded_matchup_rows(spark, small_dir).where("in_training").select(
+        "features", "attendance", "fold")
+    search = mdl.tune_forest(train, depths=(2, 3), trees=(1, 2), parallelism=4)
+    assert len(search.scores) == 4 and search.best == mdl.pick_best(search.scores)
+    forest = search.model.stages[-1]
+    assert (forest.getMaxDepth(), forest.getNumTrees) == search.best
 
 
 def test_index_table_matches_the_fitted_indexer(spark, data_root):
