@@ -63,11 +63,19 @@ FROM d GROUP BY level, CAST(floor(sd / 250.0) * 250 AS BIGINT)
 """
 
 
-def attendance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of clean crowds per home team."""
-    return sketches.attendance_quantiles(clean_games(spark, data_dir))
+def attendance_quantiles_approx(spark: SparkSession, data_dir: str,
+                                accuracy: int = sketches.QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 90th percentile of clean crowds per home team.
 
+    The rank error is at most 1/``accuracy`` of each team's game count.
+    """
+    return sketches.attendance_quantiles(clean_games(spark, data_dir), accuracy=accuracy)
 
-def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate number of distinct visitors per home team, all rows."""
-    return sketches.distinct_visitors(game_results(spark, data_dir))
+
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, rsd: float = sketches.DISTINCT_RSD) -> DataFrame:
+    """Approximate number of distinct visitors per home team, all rows.
+
+    ``rsd`` is the sketch's relative standard deviation; smaller values cost
+    more memory per team and task.
+    """
+    return sketches.distinct_visitors(game_results(spark, data_dir), rsd=rsd)
