@@ -9,10 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdcast.llm.lines import remove_repeated_lines
 from crowdcast.llm.passages import remove_repeated_passages
+from crowdcast.llm.simhash import near_duplicates
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 35 or more words that occur elsewhere."""
     kept = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without runs of lines of 50 or more words that occur earlier."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", F.length("text").alias("n_chars"))
+    kept = remove_repeated_lines(docs, min_words=50)
+    return kept.select("doc_id", "text", (F.col("n_chars") - F.length("text")).alias("removed_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their SimHash fingerprint and group of near duplicates."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    groups = near_duplicates(docs, shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
