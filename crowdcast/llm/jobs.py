@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdcast.llm.lines import remove_repeated_lines
+from crowdcast.llm.mixing import plan_mix
 from crowdcast.llm.passages import remove_repeated_passages
+from crowdcast.llm.quality_rules import judge, measure
 from crowdcast.llm.simhash import near_duplicates
+from crowdcast.session import reliable_checkpoint
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +35,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     groups = near_duplicates(docs, shingle=4, max_bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    measured = measure(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source"))
+    measured = measured.withColumn("row", F.col("row").dropFields("text"))
+    judged = judge(reliable_checkpoint(measured))
+    return judged.select("row.doc_id", "measures.*", "base_failed", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    plan = plan_mix(spark.read.parquet(f"{data_dir}/documents.parquet"), weights=(5, 2, 1), max_repeats=3)
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"])
+    return plan.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"),
+                       F.transform("copies", lambda c: c["shard"]).alias("shards"))
