@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdcast.llm.decontamination import contained_items
+from crowdcast.llm.exchange import row_key
 from crowdcast.llm.lines import remove_repeated_lines
 from crowdcast.llm.mixing import plan_mix
 from crowdcast.llm.passages import remove_repeated_passages
 from crowdcast.llm.quality_rules import judge, measure
+from crowdcast.llm.secrets import describe_spans, find_secrets
 from crowdcast.llm.simhash import near_duplicates
 from crowdcast.session import reliable_checkpoint
 
@@ -51,3 +54,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda n, c: n + c["words"])
     return plan.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"),
                        F.transform("copies", lambda c: c["shard"]).alias("shards"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items they contain."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    leaks = contained_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    ids = docs.select("doc_id", row_key("doc_id", "text").alias("text_key"))
+    return ids.join(leaks, "text_key").select(
+        "doc_id", F.col("items.item").alias("item_ids"), F.col("items.containment").alias("containment"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of each pattern and all spans."""
+    found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(describe_spans(base), 256).alias("base_sha256"), describe_spans(F.col("spans")).alias("spans"))

@@ -1,8 +1,11 @@
-"""Helpers for operators that add columns to tables of any shape."""
+"""Helpers for operators over tables of any shape."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spare_name(df: DataFrame, name: str) -> str:
@@ -11,3 +14,12 @@ def spare_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it.
+
+    Columns of an earlier ``select`` give no such promise: the optimizer may
+    copy their expressions into every place that uses them.
+    """
+    return F.get(F.transform(F.array(value), lambda x: body(x)), F.lit(0))
