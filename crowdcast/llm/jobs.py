@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdcast.llm.brown import score_texts
 from crowdcast.llm.decontamination import contained_items
 from crowdcast.llm.exchange import row_key
 from crowdcast.llm.lines import remove_repeated_lines
@@ -75,3 +76,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(describe_spans(base), 256).alias("base_sha256"), describe_spans(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one in seven is held out from training."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
