@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdcast.llm.brown import score_texts
+from crowdcast.llm.classifier import in_fold, score, train
 from crowdcast.llm.decontamination import contained_items
 from crowdcast.llm.exchange import row_key
 from crowdcast.llm.lines import remove_repeated_lines
@@ -81,4 +82,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; one in seven is held out from training."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
+    return score_texts(docs.withColumn("held_out", in_fold("doc_id", 7, 2)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; labels of one in five are kept from training."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = in_fold("doc_id", 5, 0)
+    net = train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    return score(docs, net).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
