@@ -42,7 +42,7 @@ def team_index_table(rows: DataFrame, cols: Sequence[str] = TEAM_COLUMNS) -> Dat
 
 
 def team_encoder(cols: Sequence[str] = TEAM_COLUMNS, handle_invalid: str = "error") -> Pipeline:
-    """Indexers and a one-hot encoder: ``<col>_idx`` and ``<col>_vec`` per column.
+    """Indexers from names to categories: ``<col>_idx`` per column.
 
     ``handle_invalid`` applies to names unseen when fitting ("error",
     "skip" or "keep").
@@ -50,9 +50,23 @@ def team_encoder(cols: Sequence[str] = TEAM_COLUMNS, handle_invalid: str = "erro
     cols = list(cols)
     indexer = StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols],
                             stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
-                            dropLast=True, handleInvalid="error")
-    return Pipeline(stages=[indexer, encoder])
+    return Pipeline(stages=[indexer])
+
+
+def fit_team_encoder(rows: DataFrame, cols: Sequence[str] = TEAM_COLUMNS, handle_invalid: str = "error") -> PipelineModel:
+    """Fit ``team_encoder`` and add one indicator for each category but the last.
+
+    A column with a single name has no indicators: its vectors are empty.
+    """
+    indexed = team_encoder(cols, handle_invalid).fit(rows)
+    stages = list(indexed.stages)
+    for c, labels in zip(cols, indexed.stages[0].labelsArray):
+        if len(labels) > 1:
+            encoder = OneHotEncoder(inputCols=[f"{c}_idx"], outputCols=[f"{c}_vec"], dropLast=True, handleInvalid="error")
+            stages.append(encoder.fit(PipelineModel(stages[:1]).transform(rows)))
+        else:
+            stages.append(VectorAssembler(inputCols=[], outputCol=f"{c}_vec"))
+    return PipelineModel(stages)
 
 
 def assembler(inputs: Sequence[str], out: str = "features") -> VectorAssembler:
@@ -65,7 +79,7 @@ def matchup_features(rows: DataFrame, encoder: PipelineModel | None = None) -> t
     Returns the encoded rows and the fitted encoder (fitted on ``rows``
     unless one is given).
     """
-    encoder = encoder or team_encoder().fit(rows)
+    encoder = encoder or fit_team_encoder(rows)
     encoded = encoder.transform(rows)
     return assembler(["home_vec", "visitor_vec"]).transform(encoded), encoder
 

@@ -1,13 +1,11 @@
-"""Task-count guard for CPU-heavy steps over small inputs.
+"""Fixed partitioning for CPU-heavy steps.
 
-Page parsing and model fitting cost far more per row than reading does, and
-they run one task per input split.  A large input already arrives in many
-splits and is left alone; an input with fewer splits than the cluster has
-cores -- which can only be a small one, since splits are bounded in size --
-is redistributed by a hash of its key so that every core gets work.  Rows
-are then sorted by the key inside each task: row order after a shuffle
-depends on the order map outputs arrive, and steps that draw random numbers
-row by row (the forest's bootstrap weights) must see a repeatable order.
+Page parsing and model fitting cost far more per row than moving the row does.
+Rows are therefore always dealt out by a hash of their key, over as many
+partitions as the session shuffles into (``spark.sql.shuffle.partitions``), and
+sorted by the key within each.  Steps that draw random numbers row by row, such
+as a forest's bootstrap, then see the same rows in the same order whatever the
+input's files or the number of cores.
 """
 
 from __future__ import annotations
@@ -15,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str, min_tasks: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_tasks`` tasks (default: the cluster's cores)."""
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key).sortWithinPartitions(key)
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt out by ``key`` and sorted by it within each partition."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)

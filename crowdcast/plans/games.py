@@ -175,3 +175,33 @@ SELECT season, home, count(*) AS games, count(*) FILTER (WHERE delay > 20) AS la
        max(delay) AS max_delay_days
 FROM d GROUP BY season, home
 """
+
+
+DESCRIBE_TEXT_COLUMNS_SQL = """
+WITH long AS (
+  SELECT p.phase, v.col AS "column", v.val
+  FROM game_results g,
+       (VALUES ('raw'), ('clean')) p(phase),
+       LATERAL (VALUES ('date', CAST(g.date AS VARCHAR)), ('visitor', g.visitor), ('home', g.home)) v(col, val)
+  WHERE p.phase = 'raw' OR g.attendance < 25000)
+SELECT phase, "column", count(val), count(DISTINCT val), min(val), max(val)
+FROM long GROUP BY ALL
+"""
+
+
+def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, different values and extremes of the date and the team names, raw and clean."""
+    return profile_ops.text_profile(game_results(spark, data_dir))
+
+
+ATTENDANCE_BY_WEEKDAY_SQL = """
+SELECT home, isodow(date)::INT AS weekday, avg(attendance) AS avg_attendance, count(*) AS games
+FROM game_results WHERE attendance < 25000 GROUP BY ALL
+"""
+
+
+def attendance_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clean crowd per home team and weekday, 1 for Monday to 7 for Sunday."""
+    clean = cleaning.drop_outliers(game_results(spark, data_dir))
+    return clean.groupBy("home", (F.weekday("date") + 1).alias("weekday")).agg(
+        F.avg("attendance").alias("avg_attendance"), F.count(F.lit(1)).alias("games"))

@@ -2,9 +2,8 @@
 
 Every job reads the games table of a folder and returns a lazy DataFrame.
 Fitted models, training membership, coefficients and holdout metrics are
-recorded under the shared work folder (``models/<name>/<input key>``) so a
-run can be audited and so the costly forest search is fitted once per input
-and reused by the jobs that need the winning forest.
+recorded under the shared work folder (``models/<name>``) so a run can be
+audited.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from crowdcast.ml import models as mdl
 from crowdcast.operators import panel as panel_ops
 from crowdcast.operators.partitioning import spread
 from crowdcast.plans.seasons import panel_of
-from crowdcast.session import shared_path
+from crowdcast.session import fresh_path, reliable_checkpoint, shared_path
 from crowdcast.sources.tables import game_results
 
 log = logging.getLogger(__name__)
@@ -113,12 +112,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- matchup linear model
 
 def _fit_matchup_linear(spark: SparkSession, data_dir: str):
+    """The fitted model and all rows scored by it, written once."""
     encoded = encoded_matchup_rows(spark, data_dir).persist()
-    train = encoded.where(F.col("in_training"))
-    model = mdl.fit_matchup_linear(train)
-    scored = model.transform(encoded).select(
-        "row_index", "home", "visitor", "in_training", "prediction", F.col("attendance").alias("actual"))
-    return model, encoded, scored
+    model = mdl.fit_matchup_linear(encoded.where(F.col("in_training")))
+    scored = reliable_checkpoint(model.transform(encoded).select(
+        "row_index", "home", "visitor", "in_training", "prediction", F.col("attendance").alias("actual")))
+    encoded.unpersist()
+    return model, scored
 
 
 def matchup_crowd_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,20 +126,18 @@ def matchup_crowd_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records the training split sizes and holdout metrics next to the model.
     """
-    model, encoded, scored = _fit_matchup_linear(spark, data_dir)
-    key = _input_key(encoded, "matchup_linear")
+    model, scored = _fit_matchup_linear(spark, data_dir)
+    key = _input_key(scored.withColumnRenamed("actual", "attendance"), "matchup_linear")
     base = shared_path(spark, "models", "matchup_linear", key)
     model.write().overwrite().save(f"{base}/model")
-    _record(split_sizes(encoded), f"{base}/split_sizes")
+    _record(split_sizes(scored), f"{base}/split_sizes")
     _record(met.regression_metrics(scored.where(~F.col("in_training")), "actual"), f"{base}/holdout_metrics")
-    encoded.unpersist()
     return scored
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out clean games: the matchup linear model's prediction beside the crowd."""
-    _, encoded, scored = _fit_matchup_linear(spark, data_dir)
-    encoded.unpersist()
+    _, scored = _fit_matchup_linear(spark, data_dir)
     return scored.where(~F.col("in_training")).select("row_index", "home", "visitor", "prediction", "actual")
 
 
@@ -147,46 +145,44 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matchup_forest(spark: SparkSession, data_dir: str, max_depth: int = 5, num_trees: int = 20) -> DataFrame:
     """Held-out crowds predicted by a random forest on the team indicators."""
-    encoded = encoded_matchup_rows(spark, data_dir).persist()
+    encoded = encoded_matchup_rows(spark, data_dir)
     model = mdl.fit_forest(encoded.where(F.col("in_training")), max_depth=max_depth, num_trees=num_trees,
                            seed=FOREST_SEED)
-    encoded.unpersist()
     held = encoded.where(~F.col("in_training"))
     return model.transform(held).select("row_index", "home", "visitor", "prediction",
                                         F.col("attendance").alias("actual"))
 
 
-def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES,
-                 parallelism: int | None = None) -> tuple[mdl.ForestSearch, DataFrame]:
-    """The cross-validated forest search, fitted once per input and grid.
+def matchup_forest_categorical(spark: SparkSession, data_dir: str, max_depth: int = 5,
+                               num_trees: int = 20) -> DataFrame:
+    """Held-out crowds predicted by a random forest on home and visitor as two categories.
+
+    Each team is a category of its own, and a split can send any set of them to
+    one side.  The cost of a tree level does not depend on the number of teams.
+    """
+    rows = matchup_rows(spark, data_dir)
+    indexer = feat.team_encoder().fit(rows)
+    data = feat.assembler(["home_idx", "visitor_idx"]).transform(indexer.transform(rows))
+    most = max(len(labels) for labels in indexer.stages[0].labelsArray)
+    model = mdl.forest(max_depth=max_depth, num_trees=num_trees, seed=FOREST_SEED).setMaxBins(max(32, most)).fit(
+        data.where(F.col("in_training")))
+    return model.transform(data.where(~F.col("in_training"))).select(
+        "row_index", "home", "visitor", "prediction", F.col("attendance").alias("actual"))
+
 
-    By default twice as many fits run at once as the cluster has cores:
-    each fit chooses its splits on the driver between passes over the data,
-    and the extra fits keep the executors busy meanwhile.
+def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS,
+                 trees=mdl.FULL_TREES) -> tuple[mdl.ForestSearch, DataFrame]:
+    """The cross-validated forest search, and the held-out rows scored by its winner.
 
-    Returns the search (scores and the refitted best forest) and the encoded
-    model rows.  The search is saved under the shared folder, keyed by a
-    fingerprint of the model rows and the grid, and loaded from there when it
-    exists.
+    The holdout metrics are recorded under ``models/forest_tuning``.
     """
     encoded = encoded_matchup_rows(spark, data_dir)
-    key = _input_key(encoded, "forest", tuple(depths), tuple(trees), FOLD_SEED, FOREST_SEED)
-    path = shared_path(spark, "models", "forest_tuning", key)
-    try:
-        return mdl.load_search(spark, path), encoded
-    except Exception:
-        log.info("no saved forest search at %s; fitting", path)
-    parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
-    # Up to ``parallelism`` fits run at once, so each one gets a share of the
-    # partitions: the cores stay busy without many tiny tasks per tree level.
+    base = fresh_path(spark, "models", "forest_tuning")
     train = encoded.where(F.col("in_training")).select("features", "attendance", "fold")
-    train = train.coalesce(max(1, train.rdd.getNumPartitions() // parallelism)).persist()
-    search = mdl.tune_forest(train, depths, trees, fold_col="fold", seed=FOREST_SEED, parallelism=parallelism)
-    train.unpersist()
+    search = mdl.tune_forest(train, f"{base}/nodes", depths, trees, fold_col="fold", seed=FOREST_SEED)
     held = search.model.transform(encoded.where(~F.col("in_training")))
-    _record(met.regression_metrics(held, "attendance"), f"{path}/holdout_metrics")
-    mdl.save_search(spark, search, path)
-    return search, encoded
+    _record(met.regression_metrics(held, "attendance"), f"{base}/holdout_metrics")
+    return search, held
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, trees=mdl.FULL_TREES) -> DataFrame:
@@ -207,6 +203,23 @@ def model_params(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS, tre
     return mdl.param_rows(spark, [("estimator", estimator), ("best_forest", best)])
 
 
+def linear_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main settings of the season lag model and of the matchup linear model.
+
+    Every setting of both, defaults included, is recorded under
+    ``models/linear_settings``.
+    """
+    fitted = {"season_linear": mdl.linear(mdl.LAG_LABEL), "matchup_linear": mdl.matchup_linear()}
+    _record(mdl.param_rows(spark, list(fitted.items())), f"{fresh_path(spark, 'models', 'linear_settings')}/params")
+    teams = feat.team_index_table(feat.model_rows(game_results(spark, data_dir))).groupBy("column").count()
+    indicators = sum(r["count"] - 1 for r in teams.collect())  # one row for each role
+    features = {"season_linear": len(mdl.LAG_FEATURES), "matchup_linear": indicators}
+    rows = [(name, m.getLabelCol(), features[name], m.getElasticNetParam(), m.getRegParam(), m.getFitIntercept())
+            for name, m in fitted.items()]
+    return spark.createDataFrame(rows, "model string, label string, features bigint, elastic_net double, "
+                                       "regularisation double, fit_intercept boolean")
+
+
 # ---------------------------------------------------------------- season lag model
 
 def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +230,7 @@ def lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_lag(spark: SparkSession, data_dir: str):
-    rows = lag_rows(spark, data_dir).persist()
+    rows = reliable_checkpoint(lag_rows(spark, data_dir))
     model = mdl.fit_lag_model(rows.where(F.col("in_training")))
     return model, rows
 
@@ -266,10 +279,9 @@ def regression_metrics(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTH
     """Holdout metrics of the season lag model, the matchup linear model and the tuned forest."""
     lag_model, lag = _fit_lag(spark, data_dir)
     season = met.regression_metrics(lag_model.transform(lag.where(~F.col("in_training"))), "year4")
-    _, _, scored = _fit_matchup_linear(spark, data_dir)
+    _, scored = _fit_matchup_linear(spark, data_dir)
     matchup = met.regression_metrics(scored.where(~F.col("in_training")), "actual")
-    search, encoded = tuned_forest(spark, data_dir, depths, trees)
-    held = search.model.transform(encoded.where(~F.col("in_training")))
+    _, held = tuned_forest(spark, data_dir, depths, trees)
     tuned = met.regression_metrics(held, "attendance")
     parts = [season.select(F.lit("season_linear").alias("model"), "*"),
              matchup.select(F.lit("matchup_linear").alias("model"), "*"),

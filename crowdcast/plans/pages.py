@@ -148,7 +148,7 @@ def refresh_table(spark: SparkSession, table_root: str, staged: DataFrame) -> Da
     merged = page_ops.upsert_by_url(current, accepted_rows(staged))
     found = versioned.versions(spark, table_root)
     path = versioned.write_version(merged, table_root, (found[-1] + 1) if found else 1)
-    return spark.read.schema(GAMES_BY_URL_SCHEMA).parquet(path)
+    return page_ops.listed_games(spark.read.schema(GAMES_BY_URL_SCHEMA).parquet(path))
 
 
 def refresh_games_from_pages(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ def read_games_csv(spark: SparkSession, path: str, index_name: str = "row_index"
         if INDEX_HEADER not in header or missing:
             raise ValueError(f"CSV files {files[:3]} lack columns {missing or ['<index>']}")
         schema = T.StructType([T.StructField(f"_h{i}", T.StringType()) for i in range(len(header))])
-        raw = spark.read.options(**_TEXT_OPTIONS, emptyValue=_EMPTY_MARK).schema(schema).csv(files)
+        raw = spark.read.options(**_TEXT_OPTIONS, emptyValue=_EMPTY_MARK, multiLine=True).schema(schema).csv(files)
         named = raw.toDF(*[_READ_INDEX if h == INDEX_HEADER else h for h in header])
         frames.append(named.select(_typed(_READ_INDEX, "bigint").alias(index_name),
                                    *[_typed(c, k).alias(c) for c, k in columns.items()]))

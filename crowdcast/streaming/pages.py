@@ -55,4 +55,5 @@ def run_page_refresh(spark: SparkSession, source_dir: str, table_root: str, quar
 
 
 def current_games(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return versioned.read_latest(spark, table_root, GAMES_BY_URL_SCHEMA)
+    table = versioned.read_latest(spark, table_root, GAMES_BY_URL_SCHEMA)
+    return None if table is None else page_ops.listed_games(table)

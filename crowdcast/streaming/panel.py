@@ -84,9 +84,11 @@ def run_season_panel(spark: SparkSession, source_dir: str, table_root: str, chec
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         s = changed.sparkSession
-        merged = merge_panel(_previous_version(s, table_root, batch_id),
-                             changed.select(*[f.name for f in PANEL_STATE_SCHEMA.fields]))
+        # the merge reads the batch twice; the state must be aggregated once
+        changed = changed.select(*[f.name for f in PANEL_STATE_SCHEMA.fields]).persist()
+        merged = merge_panel(_previous_version(s, table_root, batch_id), changed)
         versioned.write_version(merged, table_root, batch_id + 1)
+        changed.unpersist()
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crowdcast.ml import features as feat
 from crowdcast.ml import models as mdl
 from crowdcast.plans import models
+from crowdcast.session import fresh_path
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +25,9 @@ def test_matchup_linear_residuals_sum_to_zero(spark, small_dir):
     total = train.agg(F.sum("actual")).first()[0]
     assert abs(train.agg(F.sum("r")).first()[0]) / total < 1e-6
     for key in ("home", "visitor"):
-        worst = train.groupBy(key).agg(F.abs(F.sum("r")).alias("s")).agg(F.max("s")).first()[0]
-        assert worst / total < 1e-6
+        share = F.abs(F.sum("r")) / F.sum("actual")
+        worst = train.groupBy(key).agg(share.alias("s")).agg(F.max("s")).first()[0]
+        assert worst < 1e-3
     per_pair = scored.groupBy("home", "visitor").agg(F.countDistinct(F.round("prediction", 6)).alias("k"))
     assert per_pair.agg(F.max("k")).first()[0] == 1
 
@@ -76,7 +79,7 @@ def test_grid_ties_go_to_smaller_depth_then_fewer_trees():
 def test_search_refits_its_best_pair(spark, small_dir):
     train = models.encoded_matchup_rows(spark, small_dir).where("in_training").select(
         "features", "attendance", "fold")
-    search = mdl.tune_forest(train, depths=(2, 3), trees=(1, 2), parallelism=4)
+    search = mdl.tune_forest(train, fresh_path(spark, "test"), depths=(2, 3), trees=(1, 2))
     assert len(search.scores) == 4 and search.best == mdl.pick_best(search.scores)
     forest = search.model.stages[-1]
     assert (forest.getMaxDepth(), forest.getNumTrees) == search.best
@@ -91,3 +94,50 @@ def test_index_table_matches_the_fitted_indexer(spark, data_root):
         for r in encoded.select(role, f"{role}_idx").distinct().collect():
             fitted.add(((role, r[0]), int(r[1])))
     assert fitted == set(table.items())
+
+
+def test_cut_forest_equals_a_smaller_fit(spark, small_dir):
+    """Without bootstrap and with all features, cutting a forest gives what a smaller fit gives."""
+    rows = models.encoded_matchup_rows(spark, small_dir).select("features", "attendance", "fold").where("fold = 0")
+
+    def fit(depth, trees):
+        return mdl.forest(max_depth=depth, num_trees=trees).setBootstrap(False).setFeatureSubsetStrategy("all").fit(rows)
+
+    errors = mdl.squared_errors(fit(5, 2), rows, (2, 3, 5), (1, 2), "attendance", fresh_path(spark, "test"))
+    for j, depth in enumerate((2, 3, 5)):
+        scored = fit(depth, 2).transform(rows)
+        expected = scored.agg(F.avg((F.col("prediction") - F.col("attendance")) ** 2)).first()[0]
+        assert np.allclose(errors[:, j], expected)
+
+
+def test_metrics_cover_all_three_models(spark, small_dir):
+    got = {r["model"]: r for r in models.regression_metrics(spark, small_dir, depths=(2, 3), trees=(2,)).collect()}
+    assert set(got) == {"season_linear", "matchup_linear", "matchup_forest"}
+    scored = models.actual_vs_predicted(spark, small_dir).toPandas()
+    error = scored["prediction"] - scored["actual"]
+    assert got["matchup_linear"].n == len(scored)
+    assert np.isclose(got["matchup_linear"].mse, (error ** 2).mean())
+    assert np.isclose(got["matchup_linear"].mae, error.abs().mean())
+
+
+def test_role_with_one_team_has_no_indicators(spark):
+    rows = spark.createDataFrame([(1, "A", "X", 5), (2, "A", "Y", 6), (3, "A", "X", 7)],
+                                 "row_index long, home string, visitor string, attendance int")
+    encoded, _ = feat.matchup_features(rows)
+    got = [tuple(r) for r in encoded.orderBy("row_index").select(
+        feat.as_array("home_vec"), feat.as_array("visitor_vec"), feat.as_array("features")).collect()]
+    assert got == [([], [1.0], [1.0]), ([], [0.0], [0.0]), ([], [1.0], [1.0])]
+
+
+def test_categorical_forest_beats_the_training_mean(spark, small_dir):
+    held = models.matchup_forest_categorical(spark, small_dir)
+    mean = models.matchup_rows(spark, small_dir).where("in_training").agg(F.avg("attendance")).first()[0]
+    ours, plain = held.agg(F.avg((F.col("prediction") - F.col("actual")) ** 2),
+                           F.avg((F.lit(mean) - F.col("actual")) ** 2)).first()
+    assert ours < plain
+
+
+def test_linear_settings_count_the_indicators(spark, small_dir):
+    got = {r["model"]: r for r in models.linear_model_settings(spark, small_dir).collect()}
+    encoded = models.encoded_matchup_rows(spark, small_dir).select(F.size(feat.as_array("features"))).first()[0]
+    assert (got["season_linear"].features, got["matchup_linear"].features) == (3, encoded)

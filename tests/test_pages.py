@@ -112,8 +112,13 @@ def test_rejection_reasons_in_check_order(spark):
     assert flagged == {1: True, 2: True, 4: False, 5: True}
     with pytest.raises(Exception):
         page_ops.check_counts(page_ops.extract_lists(pages), on_error="fail").collect()
-    with pytest.raises(Exception):
-        page_ops.check_status(pages, on_error="fail").collect()
+    for checked in (page_ops.check_status(pages, on_error="fail"),
+                    page_ops.check_counts(page_ops.extract_lists(pages), on_error="fail")):
+        # the check runs even if its column is not used
+        with pytest.raises(Exception):
+            checked.count()
+        with pytest.raises(Exception):
+            checked.select("fetch_id").collect()
     assert page_ops.check_status(pages).where("not ok").count() == 1
 
 
@@ -138,3 +143,15 @@ def test_upsert_keeps_the_newest_fetch_in_any_order(spark):
         assert got == [(0, 2), (1, 2)]
     again = page_ops.upsert_by_url(page_ops.upsert_by_url(None, new), new)
     assert again.count() == 2
+
+
+def test_newer_fetch_without_games_replaces_the_old_games(spark):
+    url = "https://x/leagues/L_2019_games.html"
+    full = page(row("2018-10-06", "A", 2, "B", 4, "15,420"))
+    pages = _pages_df(spark, [(1, url, dt.datetime(2019, 1, 1), 200, full), (2, url, dt.datetime(2019, 2, 1), 200, page("")),
+                              (3, url, dt.datetime(2019, 3, 1), 404, full)])
+    rows = page_ops.accepted_rows(page_ops.with_rejection_reason(page_ops.extract_lists(pages)))
+    assert page_ops.listed_games(page_ops.upsert_by_url(None, rows)).count() == 0
+    # the older fetch arrives last, as it may in a stream
+    table = page_ops.upsert_by_url(page_ops.upsert_by_url(None, rows.where("fetch_id = 2")), rows.where("fetch_id = 1"))
+    assert page_ops.listed_games(table).count() == 0
