@@ -60,7 +60,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_groups(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into groups: (index of the first text, offsets, bytes).
 
     A null text has no bytes.
@@ -77,7 +77,7 @@ def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     at = 0
     while at < n:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + GROUP_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + group_bytes, "right")) - 1)
         to = min(to, n)
         yield at, offsets[at:to + 1] - offsets[at], data[offsets[at]:offsets[to]]
         at = to

@@ -41,7 +41,8 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def fingerprints(texts: pa.Array, shingle: int) -> Iterator[tuple[int, np.ndarray]]:
     """SimHash values of a string column, group by group: (first text, values)."""
-    for at, offsets, data in text_groups(texts):
+    # small groups, as every shingle takes 64 counters
+    for at, offsets, data in text_groups(texts, 1 << 19):
         words = split_words(offsets, lower_ascii(data))
         # one space between words, so that a shingle is one slice of the bytes
         keep = ~SPACES[words.data]
