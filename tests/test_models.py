@@ -25,6 +25,8 @@ def test_matchup_linear_residuals_sum_to_zero(spark, small_dir):
     total = train.agg(F.sum("actual")).first()[0]
     assert abs(train.agg(F.sum("r")).first()[0]) / total < 1e-6
     for key in ("home", "visitor"):
+        largest = train.groupBy(key).agg(F.abs(F.sum("r")).alias("s")).agg(F.max("s")).first()[0]
+        assert largest / total < 1e-6
         share = F.abs(F.sum("r")) / F.sum("actual")
         worst = train.groupBy(key).agg(share.alias("s")).agg(F.max("s")).first()[0]
         assert worst < 1e-3
