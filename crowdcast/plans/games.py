@@ -8,16 +8,19 @@ runs them in DuckDB and compares.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdcast.operators import cleaning, games as game_ops, profile as profile_ops
-from crowdcast.session import folder_key, shared_path
+from crowdcast.operators import cleaning, games as game_ops, names as name_ops, profile as profile_ops
+from crowdcast.session import folder_key, fresh_path, shared_path
 from crowdcast.sources import csv_games
 from crowdcast.sources.tables import game_results
 
+log = logging.getLogger(__name__)
+
 HOT_HOST = "Ironvale Centurions"
 
 
@@ -205,3 +208,63 @@ def attendance_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = cleaning.drop_outliers(game_results(spark, data_dir))
     return clean.groupBy("home", (F.weekday("date") + 1).alias("weekday")).agg(
         F.avg("attendance").alias("avg_attendance"), F.count(F.lit(1)).alias("games"))
+
+
+UNIFY_TEAM_NAMES_SQL = """
+WITH names AS (SELECT home AS name FROM game_results UNION ALL SELECT visitor FROM game_results),
+counts AS (SELECT name, count(*) AS n, lower(trim(name, concat(' ', chr(9), chr(10), chr(13), chr(160)))) AS team
+           FROM names WHERE name IS NOT NULL GROUP BY name),
+main AS (SELECT name, first_value(name) OVER (PARTITION BY team ORDER BY n DESC, name) AS best FROM counts)
+SELECT g.row_index, g.season, g.date, v.best AS visitor, h.best AS home, g.visitor_goals, g.home_goals,
+       g.attendance, g.reported_at
+FROM game_results g LEFT JOIN main h ON g.home = h.name LEFT JOIN main v ON g.visitor = v.name
+"""
+
+
+def unify_team_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All game rows with one spelling for each team, whatever its case and outer spaces.
+
+    Writes the replaced spellings, with their main spelling and number of
+    occurrences, as a table under ``reports/replaced_spellings``.
+    """
+    games = game_results(spark, data_dir)
+    path = fresh_path(spark, "reports", "replaced_spellings")
+    name_ops.replaced_spellings(games).write.parquet(path)
+    log.info("replaced team spellings: %s", path)
+    return name_ops.replace_spellings(games, spark.read.parquet(path))
+
+
+RESULTS_AND_CROWDS_SQL = """
+WITH latest AS (
+  SELECT * FROM game_results
+  QUALIFY row_number() OVER (PARTITION BY season, date, home, visitor ORDER BY reported_at DESC, row_index DESC) = 1),
+sides AS (
+  SELECT season, home AS team, home_goals AS own, visitor_goals AS other,
+         CASE WHEN attendance < 25000 THEN attendance END AS crowd FROM latest
+  UNION ALL SELECT season, visitor, visitor_goals, home_goals, NULL FROM latest)
+SELECT season, team, count(own + other) AS played, count(*) FILTER (WHERE own > other) AS won,
+       count(*) FILTER (WHERE own = other) AS drawn, count(*) FILTER (WHERE own < other) AS lost,
+       coalesce(sum(own) FILTER (WHERE other IS NOT NULL), 0)::BIGINT AS goals_for,
+       coalesce(sum(other) FILTER (WHERE own IS NOT NULL), 0)::BIGINT AS goals_against,
+       avg(crowd) AS avg_home_attendance
+FROM sides WHERE team IS NOT NULL GROUP BY season, team
+"""
+
+
+def results_and_crowds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's season results beside its mean clean home crowd; repeated games count once."""
+    return game_ops.season_results(game_ops.latest_reports(game_results(spark, data_dir)))
+
+
+VISITOR_DRAW_SQL = """
+WITH clean AS (SELECT *, avg(attendance) OVER (PARTITION BY season, home) AS usual
+               FROM game_results WHERE attendance < 25000 AND home IS NOT NULL)
+SELECT visitor, count(*) AS games, avg(attendance) AS avg_attendance, avg(attendance - usual) AS lift
+FROM clean WHERE visitor IS NOT NULL GROUP BY visitor
+"""
+
+
+def visitor_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far crowds differ from the hosts' usual crowd of the season when a team visits."""
+    clean = cleaning.drop_outliers(game_results(spark, data_dir))
+    return game_ops.visitor_draw(clean.select("season", "home", "visitor", "attendance"))

@@ -18,10 +18,11 @@ from crowdcast.ml import features as feat
 from crowdcast.ml import metrics as met
 from crowdcast.ml import models as mdl
 from crowdcast.operators import panel as panel_ops
+from crowdcast.operators.pages import fixtures_of
 from crowdcast.operators.partitioning import spread
 from crowdcast.plans.seasons import panel_of
 from crowdcast.session import fresh_path, reliable_checkpoint, shared_path
-from crowdcast.sources.tables import game_results
+from crowdcast.sources.tables import game_results, schedule_pages
 
 log = logging.getLogger(__name__)
 
@@ -272,6 +273,46 @@ def season_forecast(spark: SparkSession, data_dir: str, target: int = 2020) -> D
     return model.transform(inputs).select("home", "year1", "year2", "year3", "prediction")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, target: int = 2019) -> DataFrame:
+    """The season forecast for ``target``, learnt from earlier seasons only, beside the actual means.
+
+    Records the error metrics of the model and of the simple forecast that the
+    last season's mean repeats.  Without earlier seasons to learn from, the
+    predictions are NULL.
+    """
+    rows = reliable_checkpoint(panel_ops.lag_table(panel_of(spark, data_dir), 2015, target, 3))
+    earlier, tested = rows.where(F.col("target_season") < target), rows.where(F.col("target_season") == target)
+    if earlier.isEmpty():
+        scored = tested.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = mdl.fit_lag_model(earlier).transform(tested)
+    errors = [met.regression_metrics(scored, "year4", by).select(F.lit(name).alias("forecast"), "*")
+              for name, by in (("model", "prediction"), ("last_season", "year3"))]
+    _record(errors[0].unionByName(errors[1]), f"{fresh_path(spark, 'models', 'forecast_backtest')}/metrics")
+    return scored.select("home", "year1", "year2", "year3", "prediction", F.col("year4").alias("actual"))
+
+
+# ---------------------------------------------------------------- fixtures
+
+def fixture_crowd_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast crowds of the games that saved schedule pages list as not yet played.
+
+    The matchup linear model is fitted on all clean games.  A game has no
+    prediction if its home team never hosts or its visitor never visits in them.
+    """
+    fixtures = reliable_checkpoint(fixtures_of(schedule_pages(spark, data_dir)))
+    rows = spread(feat.model_rows(game_results(spark, data_dir)).select("row_index", "home", "visitor", "attendance"),
+                  "row_index")
+    if rows.isEmpty():
+        return fixtures.withColumn("prediction", F.lit(None).cast("double"))
+    # unseen teams are skipped here and come back without a prediction
+    encoder = feat.fit_team_encoder(rows, handle_invalid="skip")
+    model = mdl.fit_matchup_linear(feat.matchup_features(rows, encoder)[0])
+    pairs, _ = feat.matchup_features(fixtures.select("home", "visitor").distinct(), encoder)
+    return fixtures.join(model.transform(pairs).select("home", "visitor", "prediction"), ["home", "visitor"], "left").select(
+        *fixtures.columns, "prediction")
+
+
 # ---------------------------------------------------------------- metrics
 
 def regression_metrics(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS,

@@ -12,6 +12,7 @@ from crowdcast.ml import features as feat
 from crowdcast.ml import models as mdl
 from crowdcast.plans import models
 from crowdcast.session import fresh_path
+from crowdcast.sources.tables import game_results
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +144,29 @@ def test_linear_settings_count_the_indicators(spark, small_dir):
     got = {r["model"]: r for r in models.linear_model_settings(spark, small_dir).collect()}
     encoded = models.encoded_matchup_rows(spark, small_dir).select(F.size(feat.as_array("features"))).first()[0]
     assert (got["season_linear"].features, got["matchup_linear"].features) == (3, encoded)
+
+
+def test_backtest_learns_from_earlier_seasons_only(spark, small_dir):
+    got = models.forecast_backtest(spark, small_dir).toPandas()
+    rows = models.lag_rows(spark, small_dir).toPandas()
+    train, tested = rows[rows["target_season"] < 2019], rows[rows["target_season"] == 2019]
+    x = np.column_stack([np.ones(len(train)), train[["year1", "year2", "year3"]].to_numpy()])
+    beta, *_ = np.linalg.lstsq(x, train["year4"].to_numpy(), rcond=None)
+    assert sorted(got["home"]) == sorted(tested["home"])
+    assert np.allclose(got["prediction"], beta[0] + got[["year1", "year2", "year3"]].to_numpy() @ beta[1:], rtol=1e-6)
+    untrained = models.forecast_backtest(spark, small_dir, target=2018)
+    assert untrained.count() > 0 and untrained.where("prediction is not null").count() == 0
+
+
+def test_fixture_forecast_is_least_squares_over_all_clean_games(spark, small_dir):
+    got = models.fixture_crowd_forecast(spark, small_dir).toPandas()
+    rows = feat.model_rows(game_results(spark, small_dir)).select("home", "visitor", "attendance").toPandas()
+    homes, visitors = ({n: i for i, n in enumerate(sorted(set(rows[c])))} for c in ("home", "visitor"))
+    x = np.zeros((len(rows), len(homes) + len(visitors)))
+    x[np.arange(len(rows)), rows["home"].map(homes)] = 1
+    x[np.arange(len(rows)), len(homes) + rows["visitor"].map(visitors)] = 1
+    beta, *_ = np.linalg.lstsq(x.T @ x, x.T @ rows["attendance"].to_numpy(float), rcond=None)
+    expected = [beta[homes[h]] + beta[len(homes) + visitors[v]] if h in homes and v in visitors else np.nan
+                for h, v in zip(got["home"], got["visitor"])]
+    assert len(got) and np.isfinite(expected).any()
+    assert np.allclose(got["prediction"].astype(float), expected, rtol=1e-4, equal_nan=True)
