@@ -26,11 +26,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 SIGNATURE = 12      # least hashes kept of each item
 MIN_MATCHES = 4     # of 12; an item contained to 80% has fewer with a chance below 1 in 10,000
 BROADCAST_ROWS = 200_000  # rows of a few numbers each
+BROADCAST_HASHES = 2_000_000  # hashes held by these rows, 16 MB
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, to be sent to every task if it is small enough for that."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, hashes: Column | None = None) -> DataFrame:
+    """``df``, to be sent to every task if its rows, and the ``hashes`` they hold, are few enough for that."""
+    rows, held = df.agg(F.count("*"), F.coalesce(F.sum(hashes if hashes is not None else F.lit(0)), F.lit(0))).first()
+    return F.broadcast(df) if rows <= BROADCAST_ROWS and held <= BROADCAST_HASHES else df
 
 
 def shingles(text: Column, words: int) -> Column:
@@ -90,7 +92,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     wanted = _small(found.select("text_key").distinct())
     texts = keyed.join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]).select(
         "text_key", shingles(F.col("text"), words).alias("shingles"))
-    both = found.join(texts, "text_key").join(_small(items.withColumnRenamed("shingles", "item_shingles")), "item_key")
+    both = found.join(texts, "text_key").join(
+        _small(items.withColumnRenamed("shingles", "item_shingles"), F.size("item_shingles")), "item_key")
     containment = F.size(F.array_intersect("shingles", "item_shingles")) / F.size("item_shingles")
     verified = both.select("text_key", "item", containment.alias("containment")).where(F.col("containment") >= share)
     best = verified.groupBy("text_key", "item").agg(F.max("containment").alias("containment"))
