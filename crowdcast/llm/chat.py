@@ -27,11 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OPEN, SAYS, CLOSE = "### ", ": ", "</turn>"
-_ESCAPE = re.compile(r"(\\*)(### |</turn>)")
-_UNESCAPE = re.compile(r"\\(\\*)(### |</turn>)")
+# a match takes in all backslashes before the mark, so none starts within a run of them
+_ESCAPE = re.compile(r"(?<!\\)(\\*)(### |</turn>)")
+_UNESCAPE = re.compile(r"(?<!\\)\\(\\*)(### |</turn>)")
 # how the vocabulary splits text before merging bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# the split needs stack space for every character of white space in a row
+_LONG_SPACE = re.compile(r"\s{10000}")
+
 _encodings: dict[int, tiktoken.Encoding] = {}
 
 
@@ -43,6 +47,12 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub(r"\1\2", text)
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text of any length; white space is cut every 10,000 characters."""
+    cuts = [m.end() for m in _LONG_SPACE.finditer(text)]
+    return [i for a, b in zip([0, *cuts], [*cuts, len(text)]) for i in encoding.encode_ordinary(text[a:b])]
+
+
 class Vocabulary:
     """A byte-level vocabulary, read on the driver and sent to the tasks (under 1 MB)."""
 
@@ -93,8 +103,8 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, trained_role:
             roles, texts = batch.column("role").to_pylist(), batch.column("text").to_pylist()
             ids, start, stop = [], [], []
             for role, text in zip(roles, texts):
-                head = [opened, *encoding.encode_ordinary(escape(role)), says]
-                body = encoding.encode_ordinary(escape(text))
+                head = [opened, *encode_text(encoding, escape(role)), says]
+                body = encode_text(encoding, escape(text))
                 ids.append([*head, *body, closed])
                 start.append(len(head) if role == trained_role else 0)
                 stop.append(len(head) + len(body) if role == trained_role else 0)

@@ -104,6 +104,15 @@ def test_chat_round_trip(spark):
     assert format_conversations(turns.limit(0), vocabulary).count() == 0
 
 
+def test_chat_takes_long_runs_of_one_character(spark):
+    # made-up texts
+    texts = ["\n" * 1_000_000 + "x", "\\" * 300_000 + "</turn>", "a" * 300_000, " " * 20_000]
+    turns = spark.createDataFrame([(i, 0, "assistant", t) for i, t in enumerate(texts)], "conv_id int, turn int, role string, text string")
+    vocabulary = Vocabulary.load()
+    back = read_conversations(format_conversations(turns, vocabulary), vocabulary)
+    assert {r.conv_id: r.trained for r in back.collect()} == {i: [t] for i, t in enumerate(texts)}
+
+
 def test_pipeline_keeps_one_copy_and_clean_texts(spark, docs, tmp_path):
     folder = str(tmp_path)
     long_text = " ".join(f"w{i}" for i in range(300))
