@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from crowdcast.functions.counts import parse_count
 from crowdcast.functions.html import DATE_PATH, SCHEDULE_FIELDS, cell_field, page_extractor
 from crowdcast.operators import pages as page_ops
-from crowdcast.operators.pages import GAMES_BY_URL_SCHEMA, accepted_rows
+from crowdcast.operators.pages import accepted_rows
 from crowdcast.session import folder_key, reliable_checkpoint, shared_path
 from crowdcast.sources import csv_games, documents as doc_io, versioned
 from crowdcast.sources.tables import schedule_pages
+from crowdcast.streaming.pages import add_fetches, current_games
 
 COUNT_CELLS = ("attendance", "home_goals", "visitor_goals")
 
@@ -143,12 +144,10 @@ def ingest_season_pages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def refresh_table(spark: SparkSession, table_root: str, staged: DataFrame) -> DataFrame:
-    """Upsert the accepted rows of ``staged`` into the versioned games table."""
-    current = versioned.read_latest(spark, table_root, GAMES_BY_URL_SCHEMA)
-    merged = page_ops.upsert_by_url(current, accepted_rows(staged))
+    """Add the accepted rows of ``staged`` to the games table and return its current games."""
     found = versioned.versions(spark, table_root)
-    path = versioned.write_version(merged, table_root, (found[-1] + 1) if found else 1)
-    return page_ops.listed_games(spark.read.schema(GAMES_BY_URL_SCHEMA).parquet(path))
+    add_fetches(spark, table_root, accepted_rows(staged), (found[-1] + 1) if found else 1)
+    return current_games(spark, table_root)
 
 
 def refresh_games_from_pages(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Copy-on-write tables kept as numbered version folders.
+"""Tables kept as numbered version folders.
 
 Upserts without a transactional table format: each change writes a new
-folder ``<root>/v=<n>`` and readers take the highest complete version.  A
+folder ``<root>/v=<n>``.  In a small table every version holds all rows, and
+readers take the highest complete one.  In an appended table a version holds
+only what its batch brought, apart from every ``MERGE_EVERY``th, which takes in
+all before it; readers combine the last of these with those that follow.  A
 version is complete once Spark's ``_SUCCESS`` marker is in it, so a job
 stopped half-way leaves the previous version current.  Old versions are
 kept; nothing is deleted here.
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v="
+MERGE_EVERY = 50
 
 
 def _fs(spark: SparkSession, root: str):
@@ -48,6 +52,14 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(version_path(root, found[-1]))
 
 
+def read_appended(spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None) -> DataFrame | None:
+    """All rows of an appended table, or of its versions up to ``upto``; None if there are none."""
+    found = [v for v in versions(spark, root) if upto is None or v <= upto]
+    merged = max((v for v in found if v % MERGE_EVERY == 0), default=0)
+    parts = [version_path(root, v) for v in found if v >= merged]
+    return spark.read.schema(schema).parquet(*parts) if parts else None
+
+
 def write_version(df: DataFrame, root: str, n: int) -> str:
     """Write ``df`` as version ``n`` (rewriting that version if it was begun)."""
     path = version_path(root, n)

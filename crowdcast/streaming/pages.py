@@ -1,13 +1,12 @@
 """Streaming refresh of the games table from arriving schedule-page fetches.
 
 Each micro-batch of fetches is parsed once, checked, and split: rejected
-fetches go to a quarantine folder with their reason, accepted ones are
-upserted into the url-keyed games table.  The upsert keeps, per url, the
-rows of the fetch with the greatest (fetched_at, fetch_id), so a late
-older fetch never replaces a newer one and batches may arrive in any
-order.  Batch ``n`` writes quarantine part ``batch=n`` and table version
-``n + 1`` from the newest version at or before ``n``; a replayed batch
-rewrites exactly those, so a restart neither loses nor repeats rows.
+fetches go to a quarantine folder with their reason, accepted ones are added
+to the games table.  Readers keep, per url, the rows of the fetch with the
+greatest (fetched_at, fetch_id), so a late older fetch never replaces a newer
+one and batches may arrive in any order.  Batch ``n`` writes quarantine part
+``batch=n`` and table version ``n + 1``; a replayed batch rewrites exactly
+those, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -31,6 +30,20 @@ def read_page_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
+def add_fetches(spark: SparkSession, table_root: str, rows: DataFrame, version: int) -> None:
+    """Add the game rows of accepted fetches as a version of the games table; earlier ones stay as they are."""
+    if version % versioned.MERGE_EVERY == 0:
+        rows = page_ops.upsert_by_url(
+            versioned.read_appended(spark, table_root, GAMES_BY_URL_SCHEMA, version - 1), rows)
+    versioned.write_version(rows, table_root, version)
+
+
+def current_games(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The games of each url's newest fetch."""
+    table = versioned.read_appended(spark, table_root, GAMES_BY_URL_SCHEMA)
+    return None if table is None else page_ops.listed_games(page_ops.upsert_by_url(None, table))
+
+
 def run_page_refresh(spark: SparkSession, source_dir: str, table_root: str, quarantine_dir: str,
                      checkpoint: str, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
@@ -42,18 +55,9 @@ def run_page_refresh(spark: SparkSession, source_dir: str, table_root: str, quar
         checked = page_ops.with_rejection_reason(page_ops.extract_lists(batch)).drop("html").persist()
         (checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
          .write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}"))
-        earlier = [v for v in versioned.versions(s, table_root) if v <= batch_id]
-        current = (s.read.schema(GAMES_BY_URL_SCHEMA).parquet(versioned.version_path(table_root, earlier[-1]))
-                   if earlier else None)
-        merged = page_ops.upsert_by_url(current, accepted_rows(checked))
-        versioned.write_version(merged, table_root, batch_id + 1)
+        add_fetches(s, table_root, accepted_rows(checked), batch_id + 1)
         checked.unpersist()
 
     writer = fetches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def current_games(spark: SparkSession, table_root: str) -> DataFrame | None:
-    table = versioned.read_latest(spark, table_root, GAMES_BY_URL_SCHEMA)
-    return None if table is None else page_ops.listed_games(table)

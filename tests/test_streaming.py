@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crowdcast.operators import panel as panel_ops
 from crowdcast.operators.cleaning import drop_outliers
 from crowdcast.session import shared_path
+from crowdcast.sources import versioned
 from crowdcast.plans.pages import refresh_games_from_pages
 from crowdcast.sources.tables import game_results, schedule_pages
 from crowdcast.streaming import pages as page_stream
@@ -71,3 +72,25 @@ def test_page_refresh_survives_a_restart_with_old_fetches_arriving_late(spark, d
     rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
     rejected = spark.read.parquet(f"{run}/quarantine").select("fetch_id").distinct().count()
     assert rejected > 0
+
+
+def test_refresh_leaves_earlier_versions_alone_and_merges_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 3)
+    root = shared_path(spark, "test_tables", uuid.uuid4().hex)
+    schema = page_stream.GAMES_BY_URL_SCHEMA
+
+    def rows(url, fetch, games):
+        made_up = spark.createDataFrame([(url, p, fetch) for p in games], "url string, pos int, fetch_id long")
+        return made_up.selectExpr("*", "timestamp_seconds(fetch_id) AS fetched_at").select(
+            *[F.col(f.name) if f.name in ("url", "pos", "fetch_id", "fetched_at")
+              else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    # the newest fetch of b lists no games; the fetch of a that arrives last is an old one
+    batches = [("a", 5, (0, 1)), ("b", 1, (0,)), ("b", 2, (None,)), ("a", 3, (0, 1, 2)), ("c", 4, (0,))]
+    sizes = []
+    for i, batch in enumerate(batches):
+        page_stream.add_fetches(spark, root, rows(*batch), i + 1)
+        sizes.append(spark.read.schema(schema).parquet(versioned.version_path(root, i + 1)).count())
+    assert sizes == [2, 1, 3, 3, 1]
+    got = page_stream.current_games(spark, root).select("url", "fetch_id", "pos").collect()
+    assert sorted(map(tuple, got)) == [("a", 5, 0), ("a", 5, 1), ("c", 4, 0)]
