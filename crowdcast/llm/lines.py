@@ -100,7 +100,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = source.schema["id"].dataType.simpleString()
     windows = reliable_checkpoint(source.mapInArrow(
         find, f"text_key long, id {kind}, begin int, end int, window long, fingerprint long, picked byte"))
-    shared = windows.groupBy("fingerprint").agg(F.sum("picked").alias("n")).where("n > 1").select("fingerprint")
+    # written out, so that the join below is free to split a very common fingerprint
+    shared = reliable_checkpoint(
+        windows.groupBy("fingerprint").agg(F.sum("picked").alias("n")).where("n > 1").select("fingerprint"))
     place = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key", "begin")
     earliest = (windows.join(shared, "fingerprint").groupBy("window")
                 .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"))
