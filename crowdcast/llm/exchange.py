@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,22 +84,53 @@ def to_bucket(hashes: np.ndarray, n: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
+def _distinct(texts: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((positions, texts))
+    texts, positions = texts[order], positions[order]
+    new = np.r_[True, (texts[1:] != texts[:-1]) | (positions[1:] != positions[:-1])][:len(texts)]
+    return texts[new], positions[new]
+
+
+def pack_undecided(texts: np.ndarray, positions: np.ndarray, hashes: np.ndarray, kind: type,
+                   keep: Callable[[np.ndarray], np.ndarray], n: int) -> Iterator[pa.RecordBatch]:
+    """Pack the records of a group of texts for ``choose``, after a first choice within the group.
+
+    Records that ``keep`` marks here travel without their hashes.  One for each
+    hash also goes to the hash's partition, to be matched with other groups.  A
+    hash that very many texts share so costs a record a group, not one a text.
+    """
+    kept = keep(hashes)
+    at = np.flatnonzero(kept)
+    if len(at):
+        known = _distinct(texts[at], positions[at])
+        yield pack(to_bucket(known[0], n), *known, None)
+        kept[at[np.unique(hashes[at], return_index=True)[1]]] = False
+    left = np.flatnonzero(~kept)
+    yield pack(to_bucket(hashes[left], n), texts[left], positions[left], hashes[left].astype(kind))
+
+
 def choose(packed: DataFrame, kind: type, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Keep the records that ``keep`` marks among all hashes of a partition.
 
-    The kept positions travel on to the partition of their text.
+    Records without hashes are kept already.  The kept positions travel on to
+    the partition of their text.
     """
     n = partitions(packed.sparkSession)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, positions, hashes = unpack(batches, kind)
+        known: list[pa.RecordBatch] = []
+
+        def undecided() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                decided = pc.equal(pc.binary_length(batch.column("hashes")), 0)
+                known.append(batch.filter(decided))
+                yield batch.filter(pc.invert(decided))
+
+        texts, positions, hashes = unpack(undecided(), kind)
         kept = np.flatnonzero(keep(hashes))
-        if len(kept):
-            texts, positions = texts[kept], positions[kept]
-            order = np.lexsort((positions, texts))
-            texts, positions = texts[order], positions[order]
-            new = np.r_[True, (texts[1:] != texts[:-1]) | (positions[1:] != positions[:-1])]
-            texts, positions = texts[new], positions[new]
+        known_texts, known_positions, _ = unpack(known, None)
+        texts, positions = _distinct(np.r_[texts[kept], known_texts], np.r_[positions[kept], known_positions])
+        if len(texts):
             yield pack(to_bucket(texts, n), texts, positions, None)
 
     return packed.repartitionById(n, "bucket").mapInArrow(decide, PACKED)

@@ -58,23 +58,22 @@ def _probes(docs: DataFrame, block: int) -> DataFrame:
                     continue
                 text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))[fits]
                 position = fits - words.first[text]
-                hashes = hashes[fits]
                 # the lowest bit tells the blocks of the index from other spans
-                short = (hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE)) | (position % block == 0)
-                yield exchange.pack(exchange.to_bucket(hashes, n), keys[at + text], position // CELL,
-                                    short.astype(np.uint32))
+                hashes = (hashes[fits] & ~np.uint64(1)) | (position % block == 0).astype(np.uint64)
+                yield from exchange.pack_undecided(keys[at + text], position // CELL, hashes, np.uint32, _in_index, n)
 
     return docs.select("text_key", "text").mapInArrow(probe, exchange.PACKED)
 
 
 def _in_index(hashes: np.ndarray) -> np.ndarray:
     """Which spans equal a block other than themselves."""
-    is_block, span = hashes & np.uint32(1), hashes >> np.uint32(1)
+    one = hashes.dtype.type(1)
+    is_block, span = hashes & one, hashes >> one
     blocks, times = np.unique(span[is_block == 1], return_counts=True)
     if not len(blocks):
         return np.zeros(len(hashes), bool)
     # a small table of lower bits settles most spans before the search
-    mask = np.uint32((1 << 22) - 1)
+    mask = hashes.dtype.type((1 << 22) - 1)
     table = np.zeros(1 << 22, bool)
     table[blocks & mask] = True
     maybe = np.flatnonzero(table[span & mask])
@@ -101,8 +100,8 @@ def _extensions(near_hits: DataFrame, length: int, block: int) -> DataFrame:
                 fits = np.flatnonzero(near[:len(hashes)] & window_fits(words.first, length))
                 if len(fits):
                     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))[fits]
-                    yield exchange.pack(exchange.to_bucket(hashes[fits], n), keys[at + text],
-                                        fits - words.first[text], hashes[fits])
+                    yield from exchange.pack_undecided(keys[at + text], fits - words.first[text], hashes[fits],
+                                                       np.uint64, _occurs_again, n)
 
     return near_hits.mapInArrow(extend, exchange.PACKED)
 

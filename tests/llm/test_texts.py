@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,9 +17,9 @@ from pyspark.sql import functions as F
 from crowdcast.llm.brown import score_texts
 from crowdcast.llm.components import connected_components
 from crowdcast.llm.decontamination import contained_items
-from crowdcast.llm.exchange import row_key
+from crowdcast.llm.exchange import pack_undecided, row_key, unpack
 from crowdcast.llm.lines import remove_repeated_lines
-from crowdcast.llm.passages import remove_repeated_passages
+from crowdcast.llm.passages import _occurs_again, remove_repeated_passages
 from crowdcast.llm.secrets import describe_spans, find_secrets
 from crowdcast.llm.simhash import near_duplicates
 
@@ -66,6 +68,16 @@ def test_passages_match_brute_force(docs, rows):
     assert any(r[3] for r in expected)
 
 
+def test_hashes_of_a_common_passage_are_sent_once_a_group():
+    texts, positions = np.repeat(np.arange(1000, dtype=np.uint64), 3), np.tile(np.arange(3), 1000)
+    hashes = np.where(positions == 1, 7 << 40, (np.arange(3000) + 1) << 20).astype(np.uint64)
+    packed = list(pack_undecided(texts, positions, hashes, np.uint64, _occurs_again, 4))
+    sent = unpack([b.filter(pc.greater(pc.binary_length(b["hashes"]), 0)) for b in packed], np.uint64)[2]
+    known = unpack([b.filter(pc.equal(pc.binary_length(b["hashes"]), 0)) for b in packed], None)
+    assert sorted(sent.tolist()) == sorted(set(hashes.tolist()))
+    assert sorted(known[0].tolist()) == list(range(1000)) and set(known[1].tolist()) == {1}
+
+
 def test_lines_keep_the_first_run_only(docs, rows):
     got = remove_repeated_lines(docs)
     assert got.columns == docs.columns
