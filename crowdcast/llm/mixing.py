@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from crowdcast.session import reliable_checkpoint
+
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000  # rows of one source, one block and its shards each
 
@@ -119,7 +121,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     * Null texts and texts without words have size 0 and no copies.
     * A null source is a source of its own.
     * Rows equal in id and text share a ticket; where a quota ends within such
-      rows, each is taken up to that point.
+      rows, each gives an equal part.
     """
     text = F.col(text_col).cast("string")
     ticket = F.xxhash64(F.lit(seed), F.col(id_col).isNull(), id_col, text.isNull(), text)
@@ -137,11 +139,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     ends = {}
     if partial:
         last = _rows(spark, partial, "of_source string, of_block int, quota long")
-        within = sized.select("source", "block", "ticket", "size").join(last, _same_block())
-        so_far = F.sum("size").over(Window.partitionBy("source").orderBy("ticket").rowsBetween(Window.unboundedPreceding, 0))
-        reached = within.withColumn("so_far", so_far).where("so_far >= quota and so_far - size < quota")
-        ends = {r["source"]: (r["ticket"], r["words"]) for r in
-                reached.select("source", "ticket", (F.col("quota") - F.col("so_far") + F.col("size")).alias("words")).collect()}
+        within = sized.where("size > 0").join(last, _same_block()).groupBy("source", "quota", "ticket").agg(
+            F.sum("size").alias("n"), F.count("*").alias("rows"))
+        ends = {r["source"]: (r["ticket"], r["words"]) for r in _where_quota_ends(reliable_checkpoint(within)).collect()}
 
     rows = []
     for s, q in quotas.items():
@@ -162,6 +162,26 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         F.filter(copies, lambda c: c["words"] > 0).alias("copies"))
 
 
+def _where_quota_ends(tickets: DataFrame) -> DataFrame:
+    """The ticket at which each source's ``quota`` ends, and the ``words`` to take from each of its rows.
+
+    Sums over 65,536 ranges of tickets find the range first, so that no task
+    orders more than the tickets of one range.
+    """
+    tickets = tickets.withColumn("range", F.shiftright("ticket", 48))
+
+    def reached(sums: DataFrame, order: str) -> DataFrame:
+        so_far = F.sum("n").over(Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        return sums.withColumn("before", so_far - F.col("n")).where("before < quota and before + n >= quota")
+
+    ranges = reached(tickets.groupBy("source", "quota", "range").agg(F.sum("n").alias("n")), "range")
+    ranges = ranges.select(F.col("source").alias("of_source"), F.col("range").alias("of_range"), F.col("before").alias("skipped"))
+    within = tickets.join(F.broadcast(ranges), F.col("source").eqNullSafe(F.col("of_source"))  # one row a source
+                          & (F.col("range") == F.col("of_range")))
+    last = reached(within.withColumn("quota", F.col("quota") - F.col("skipped")), "ticket")
+    return last.select("source", "ticket", F.ceil((F.col("quota") - F.col("before")) / F.col("rows")).alias("words"))
+
+
 def _same_block() -> Column:
     return F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block"))
 
@@ -171,11 +191,13 @@ def _rows(spark, rows: list[tuple], schema: str) -> DataFrame:
     return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
 
 
-def draw_mix(plan: DataFrame, text_col: str = "text", shards: int = 16) -> DataFrame:
-    """The mixed texts, one partition for each shard, in shuffled order.
+def draw_mix(plan: DataFrame, text_col: str = "text") -> DataFrame:
+    """The mixed texts, shard by shard, in shuffled order.
 
-    Adds ``shard`` to the input's columns (renamed if they have one).  A text
-    taken in part keeps its first words, joined by single spaces.
+    A shard is spread over as many tasks as its size needs, each of which
+    shuffles its own part.  Adds ``shard`` to the input's columns (renamed if
+    they have one).  A text taken in part keeps its first words, joined by
+    single spaces.
     """
     names = plan.schema["row"].dataType.names
     shard = "shard"
@@ -186,5 +208,5 @@ def draw_mix(plan: DataFrame, text_col: str = "text", shards: int = 16) -> DataF
     part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), 0), F.lit(1), F.col("copy.words").cast("int")), " ")
     columns = [F.when(F.col("copy.words") < F.col("size"), part).otherwise(text).alias(n) if n == text_col
                else F.col("row")[n].alias(n) for n in names]
-    return (drawn.repartitionById(shards, F.col("copy.shard")).sortWithinPartitions(F.xxhash64("ticket", "turn"))
+    return (drawn.repartition(F.col("copy.shard"), F.col("ticket")).sortWithinPartitions("copy.shard", F.xxhash64("ticket", "turn"))
             .select(*columns, F.col("copy.shard").alias(shard)))
