@@ -79,7 +79,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All columns keep their place; only the text changes.
 
     * Null texts stay null; empty texts and texts of few words are unchanged.
-    * Null ids come last.  Among rows with equal ids, one keeps the run.
+    * Null ids come last.  Among rows with equal ids, one keeps the run; rows
+      equal in id and text count as one and stay equal.
     * A text can become empty if all of it occurs earlier.  No row is dropped.
     """
     key, first, last = (spare_name(docs, x) for x in ("text_key", "first_lines", "last_lines"))
@@ -107,8 +108,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     earliest = (windows.join(shared, "fingerprint").groupBy("window")
                 .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = windows.join(earliest, "window").where(place != F.col("earliest"))
-    runs = later.groupBy("text_key").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
-    runs = runs.select(F.col("text_key").alias(key), F.col("begins").alias(first), F.col("ends").alias(last))
+    # a set, as rows equal in id and text report the same windows
+    runs = later.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))
+    runs = runs.select(F.col("text_key").alias(key), F.col("runs.begin").alias(first), F.col("runs.end").alias(last))
     joined = docs.join(runs, key, "left").select(*docs.columns, first, last)
     kept = [c for c in docs.columns if c != key]
 

@@ -90,6 +90,13 @@ def test_lines_keep_the_first_run_only(docs, rows):
     assert got.count() == len(rows)
 
 
+def test_lines_of_equal_rows_stay_equal(spark):
+    line = "some words " * 30
+    rows = [(1, f"{line}\n{line}\nend")] * 50 + [(2, line), (None, line)]
+    got = Counter(tuple(r) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect())
+    assert got == {(1, f"{line}\nend"): 50, (2, ""): 1, (None, ""): 1}
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, rows):
     def fingerprint(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
