@@ -126,8 +126,10 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     text = F.col(text_col).cast("string")
     ticket = F.xxhash64(F.lit(seed), F.col(id_col).isNull(), id_col, text.isNull(), text)
     block = F.pmod(ticket, F.lit(blocks)).cast("int")
-    sized = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), ticket.alias("ticket"),
-                        block.alias("block"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    dealt = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), ticket.alias("ticket"),
+                        block.alias("block"), text.alias("text"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = dealt.select("row", "source", "ticket", "block", size.alias("size"))
     totals: dict[str | None, dict[int, int]] = {}
     for r in sized.groupBy("source", "block").agg(F.sum("size").alias("n")).collect():
         totals.setdefault(r["source"], {})[r["block"]] = r["n"]
@@ -139,8 +141,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     ends = {}
     if partial:
         last = _rows(spark, partial, "of_source string, of_block int, quota long")
-        within = sized.where("size > 0").join(last, _same_block()).groupBy("source", "quota", "ticket").agg(
-            F.sum("size").alias("n"), F.count("*").alias("rows"))
+        # words are counted after the join, so only in the blocks at hand
+        within = dealt.join(last, _same_block()).groupBy("source", "quota", "ticket").agg(
+            F.sum(size).alias("n"), F.count("*").alias("rows"))
         ends = {r["source"]: (r["ticket"], r["words"]) for r in _where_quota_ends(reliable_checkpoint(within)).collect()}
 
     rows = []
