@@ -1,7 +1,10 @@
 """Removing runs of lines that already occurred earlier in a corpus.
 
-A window starts at a line and takes in as many lines as it needs to hold
-``min_words`` words, so a single long line can be a window of its own.
+A window takes in as many lines as it needs to hold ``min_words`` words, so a
+single long line can be a window of its own.  One window starts at every line
+that has words, and one ends at every line; so those within a run of that many
+words cover it from its first such line to its last line, however short.
+
 Winnowing picks the least line hash of every window as its fingerprint: two
 texts that share a window pick the same one, and a fingerprint picked only
 once rules all its windows out.  Positions with a shared fingerprint are then
@@ -51,21 +54,29 @@ def _windows(offsets: np.ndarray, data: np.ndarray, min_words: int) -> tuple[np.
     hashes = hash_spans(data, start, end)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     filled = before[1:] > before[:-1]
-    stop = np.searchsorted(before, before[:-1] + min_words)  # one past the last line
-    begin = np.flatnonzero(filled & (stop <= first[text + 1]))
-    stop = stop[begin]
+    ahead = np.searchsorted(before, before[:-1] + min_words)  # one past the last line
+    starts = np.flatnonzero(filled & (ahead <= first[text + 1]))
+    back = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    ends = np.flatnonzero(back >= first[text])
     n = len(hashes)
+    # a window that needs both its first and its last line is found from either end
+    spans = np.unique(np.r_[starts * (n + 1) + ahead[starts], back[ends] * (n + 1) + ends + 1])
+    begin, stop = np.divmod(spans, n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(hashes * powers(_LINE_BASE, n), out=total[1:])
-    back = powers(pow(_LINE_BASE, -1, 1 << 64), n + 1)
-    window = mix((total[stop] - total[begin]) * back[begin] + (stop - begin).astype(np.uint64))
+    reverse = powers(pow(_LINE_BASE, -1, 1 << 64), n + 1)
+    window = mix((total[stop] - total[begin]) * reverse[begin] + (stop - begin).astype(np.uint64))
     # lines are ranked by hash, and equal ones by place, so each pick is one line;
-    # blank lines never stand for a window
-    order = np.lexsort((np.arange(n), hashes, ~filled))
-    rank = np.zeros(n + 1, np.int64)
-    rank[order] = np.arange(n)
-    pick = order[np.minimum.reduceat(rank, np.stack([begin, stop], 1).ravel())[::2]] if len(begin) else begin
-    picked = np.r_[True, pick[1:] != pick[:-1]][:len(begin)]
+    # blank lines never stand for a window, and are passed over
+    full = np.flatnonzero(filled)
+    order = full[np.argsort(hashes[full], kind="stable")]
+    rank = np.zeros(n, np.int64)
+    rank[order] = np.arange(len(full))
+    rank = np.r_[rank[full], 0]
+    place = np.r_[0, np.cumsum(filled)]
+    pick = order[np.minimum.reduceat(rank, place[np.stack([begin, stop], 1).ravel()])[::2]] if len(begin) else begin
+    picked = np.zeros(len(begin), bool)
+    picked[np.unique(pick, return_index=True)[1]] = True
     text = text[begin]
     return text, begin - first[text], stop - 1 - first[text], window, hashes[pick], picked
 

@@ -90,6 +90,37 @@ def test_lines_keep_the_first_run_only(docs, rows):
     assert got.count() == len(rows)
 
 
+def test_lines_are_removed_to_the_end_of_a_run(spark):
+    rng = random.Random(3)
+    long, middle, short = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n)) for n in (55, 45, 3))
+    run = f"{long}\n{middle}\n\n{short}"
+    rows = [(1, f"{run}\n\n"), (2, f"{run}\n\n"), (3, f"before\n{run}\nafter"), (4, f"{middle}\n\n{short}\nafter"),
+            (5, f"{middle}\n\n{short}")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    # the last two hold fewer than 50 words
+    assert got == {1: rows[0][1], 2: "", 3: "before\nafter", 4: rows[3][1], 5: rows[4][1]}
+
+
+def test_line_runs_match_brute_force(spark):
+    rng = random.Random(8)
+    lines = ["", "", *(" ".join(f"v{i}w{j}" for j in range(rng.randrange(1, 9))) for i in range(12))]
+    texts = ["\n".join(rng.choice(lines[:rng.choice((4, 14))]) for _ in range(rng.randrange(1, 30))) for _ in range(40)]
+    texts += ["\n".join(texts[i].split("\n")[k:] + [texts[i + 1]]) for k in range(3) for i in range(0, 30, 3)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        rows = text.split("\n")
+        gone = set()
+        for a in range(len(rows)):
+            for b in range(a + 1, len(rows) + 1):
+                run = tuple(rows[a:b])
+                if rows[a] and len(words(" ".join(run))) >= 12:
+                    gone.update(range(a, b) if run in seen else ())
+                    seen.add(run)
+        expected[i] = "\n".join(x for j, x in enumerate(rows) if j not in gone)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(5)
+    assert {r.doc_id: r.text for r in remove_repeated_lines(df, min_words=12).collect()} == expected
+
+
 def test_lines_of_equal_rows_stay_equal(spark):
     line = "some words " * 30
     rows = [(1, f"{line}\n{line}\nend")] * 50 + [(2, line), (None, line)]
