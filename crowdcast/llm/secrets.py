@@ -9,6 +9,8 @@ A random token has a combined p-value anywhere between 0 and 1, an ordinary one
 (an identifier, a path) mostly near 0.  The p-values above one half therefore
 tell how many tokens of a length are random, and the limit for each length is
 set so that ordinary tokens make up at most a given share of those reported.
+Rare lengths are judged together with the lengths next to them.  Where even these
+hold too few tokens to tell, all but the least likely tokens are reported.
 
 Everything runs as DataFrame expressions.
 """
@@ -29,6 +31,9 @@ HEX = "(?<![0-9a-f])[0-9a-f]{16,}"
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 MIN_VALUE = 12
 BINS = 20
+# With so many tokens above the lowest bin, chance moves the estimated share of
+# ordinary ones by about three hundredths.
+ENOUGH = 1000
 
 # Encodings from narrow to wide, with their symbols in order of value.
 ENCODINGS = (
@@ -145,12 +150,27 @@ def _limits(scored: DataFrame, false_share: float) -> dict[int, float]:
     counts: dict[int, list[int]] = {}
     for r in bins:
         counts.setdefault(r["length"], [0] * BINS)[r["bin"]] = r["count"]
+    return length_limits(counts, false_share)
+
+
+def length_limits(counts: dict[int, list[int]], false_share: float) -> dict[int, float]:
+    """Least p-value to report for each length class, from its tokens per bin of p-values."""
     limits = {}
-    for length, n in counts.items():
-        per_bin = sum(n[BINS // 2:]) / (BINS - BINS // 2)  # random tokens, spread evenly
-        for b in range(BINS // 2 + 1):
-            reported = sum(n[b:])
-            if reported - per_bin * (BINS - b) <= false_share * reported:
+    for length, own in counts.items():
+        near, reach = own, 0
+        while sum(near[1:]) < ENOUGH and reach < max(abs(x - length) for x in counts):
+            reach += 1
+            near = [sum(c) for c in zip(*(n for x, n in counts.items() if abs(x - length) <= reach))]
+        sparse = sum(near[1:]) < ENOUGH
+        upper = sum(near[BINS // 2:])
+        per_bin = upper / (BINS - BINS // 2)  # random tokens, spread evenly
+        # the lowest bin, where ordinary tokens gather, is open only to lengths with tokens enough of their own
+        for b in range(int(sum(own[1:]) < ENOUGH), BINS // 2 + 1):
+            reported = sum(near[b:])
+            below = (BINS // 2 - b) / (BINS - BINS // 2)
+            # two standard deviations of the difference that random tokens alone would show
+            chance = 2 * ((upper + 1) * below * (1 + below)) ** 0.5 if sparse else 0.0
+            if reported - per_bin * (BINS - b) <= false_share * reported + chance:
                 break
         limits[length] = b / BINS
     return limits

@@ -20,7 +20,7 @@ from crowdcast.llm.decontamination import contained_items
 from crowdcast.llm.exchange import pack_undecided, row_key, unpack
 from crowdcast.llm.lines import remove_repeated_lines
 from crowdcast.llm.passages import _occurs_again, remove_repeated_passages
-from crowdcast.llm.secrets import describe_spans, find_secrets
+from crowdcast.llm.secrets import describe_spans, find_secrets, length_limits, randomness
 from crowdcast.llm.simhash import near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, text_key string, shard int"
@@ -188,6 +188,32 @@ def test_random_tokens_are_reported_and_identifiers_are_not(spark):
     assert hits[False] > 150 and hits[True] < 10
 
 
+def test_random_tokens_of_rare_lengths_are_reported(spark):
+    rng = random.Random(4)
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    # made-up keys, each the only one of its length
+    rows = [(i, "key " + "".join(rng.choice(alphabet) for _ in range(int(24 * 2 ** (i / 2))))) for i in range(12)]
+    ordinary = [(100 + i, f"see aaaaaaaaaa-bbbbbbbbbbbb-cccccccccc-{i:05d}") for i in range(300)]
+    likely = randomness(F.substring("text", 5, 2000)) >= 0.05
+    expected = {r.doc_id for r in spark.createDataFrame(rows, "doc_id int, text string").where(likely).collect()}
+    assert len(expected) == 10
+    for table in (rows, rows + ordinary):
+        found = find_secrets(spark.createDataFrame(table, "doc_id int, text string")).where("size(spans) > 0")
+        assert {r.doc_id for r in found.collect()} == expected
+
+
+def test_limits_of_rare_lengths_follow_their_neighbours():
+    def bins(**counts):
+        return [counts.get(f"b{i}", 0) for i in range(20)]
+
+    lone = bins(b6=1)
+    assert length_limits({9: lone}, 0.05) == {9: 0.05}
+    assert length_limits({9: lone, 10: bins(b0=5000)}, 0.05)[9] == 0.05
+    # most tokens of the next length that look as random as this one are ordinary
+    assert length_limits({9: lone, 10: bins(b0=5000, b3=900, b7=900)}, 0.05)[9] == 0.4
+    assert length_limits({9: [100] * 20, 10: bins(b0=50)}, 0.05) == {9: 0.0, 10: 0.05}
+
+
 def test_word_scores_match_plain_counts(docs, rows):
     marked = docs.withColumn("held_out", F.col("doc_id") % 3 == 0)
     lower = {i: [*words(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or "")), None] for i, r in enumerate(rows)}
