@@ -199,8 +199,8 @@ def draw_mix(plan: DataFrame, text_col: str = "text") -> DataFrame:
 
     A shard is spread over as many tasks as its size needs, each of which
     shuffles its own part.  Adds ``shard`` to the input's columns (renamed if
-    they have one).  A text taken in part keeps its first words, joined by
-    single spaces.
+    they have one).  A text taken in part ends after its last taken word and is
+    unchanged up to there.
     """
     names = plan.schema["row"].dataType.names
     shard = "shard"
@@ -208,7 +208,10 @@ def draw_mix(plan: DataFrame, text_col: str = "text") -> DataFrame:
         shard += "_"
     drawn = plan.select("row", "size", "ticket", F.posexplode("copies").alias("turn", "copy"))
     text = F.col("row")[text_col]
-    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), 0), F.lit(1), F.col("copy.words").cast("int")), " ")
+    # the spaces before each word, and the words
+    pieces = (F.slice(x, F.lit(1), F.col("copy.words").cast("int"))
+              for x in (F.split(text, WORD, -1), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))))
+    part = F.array_join(F.zip_with(*pieces, lambda gap, word: F.concat(gap, word)), "")
     columns = [F.when(F.col("copy.words") < F.col("size"), part).otherwise(text).alias(n) if n == text_col
                else F.col("row")[n].alias(n) for n in names]
     return (drawn.repartition(F.col("copy.shard"), F.col("ticket")).sortWithinPartitions("copy.shard", F.xxhash64("ticket", "turn"))

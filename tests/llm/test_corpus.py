@@ -76,6 +76,14 @@ def test_mix_meets_its_targets_and_is_repeatable(docs):
     assert plan_mix(docs.limit(0)).count() == 0
 
 
+def test_texts_taken_in_part_keep_their_line_breaks(spark):
+    texts = {i: "\n\n".join(f"  word{i} a\tb é{j}" for j in range(40)) for i in range(30)}
+    df = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id int, text string, source string")
+    mixed = draw_mix(plan_mix(df)).collect()
+    cut = [r for r in mixed if r.text != texts[r.doc_id]]
+    assert cut and all(texts[r.doc_id].startswith(r.text) and "\n\n" in r.text for r in cut)
+
+
 def test_classifier_tells_held_out_junk(docs):
     labels = docs.where("doc_id < 600").select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
     held = classifier.in_fold("doc_id", 5, 0)
