@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crowdcast.llm.brown import score_texts
 from crowdcast.llm.classifier import in_fold, score, train
+from crowdcast.llm.copies import mark_copies
 from crowdcast.llm.decontamination import contained_items
 from crowdcast.llm.exchange import row_key
 from crowdcast.llm.lines import remove_repeated_lines
@@ -42,6 +43,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the document that stays of those with its text."""
+    marked = mark_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return marked.select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     measured = measure(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source"))
