@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` dealt out by ``key`` and sorted by it within each partition."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` and sorted by them within each partition."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,15 @@ def matchup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def encoded_matchup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matchup rows with ``features``; team encoders fitted on all rows before the split."""
-    encoded, _ = feat.matchup_features(matchup_rows(spark, data_dir))
-    return encoded
+def encoded_pairs(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Training totals of each home and visitor (and ``keys``) with ``features``, and the features of every pair.
+
+    Team encoders are fitted on all rows, held-out ones included.
+    """
+    encoder = feat.fit_team_encoder(rows)
+    train, _ = feat.matchup_features(spread(mdl.pair_totals(rows.where("in_training"), *keys), "home", "visitor"), encoder)
+    pairs, _ = feat.matchup_features(rows.select("home", "visitor").distinct(), encoder)
+    return train, pairs
 
 
 def _input_key(rows: DataFrame, *parts: object) -> str:
@@ -114,14 +120,21 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_matchup_linear(spark: SparkSession, data_dir: str):
     """The fitted model and all rows scored by it, written once."""
-    encoded = encoded_matchup_rows(spark, data_dir).persist()
-    model = mdl.fit_matchup_linear(encoded.where(F.col("in_training")))
-    scored = reliable_checkpoint(model.transform(encoded).select(
-        "row_index", "home", "visitor", "in_training", "prediction", F.col("attendance").alias("actual")))
-    encoded.unpersist()
+    rows = matchup_rows(spark, data_dir).persist()
+    train, pairs = encoded_pairs(rows)
+    model = mdl.fit_matchup_linear(train)
+    scored = reliable_checkpoint(with_predictions(rows, model, pairs))
+    rows.unpersist()
     return model, scored
 
 
+def with_predictions(rows: DataFrame, model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
+    """Games with the prediction for their home and visitor beside the actual crowd."""
+    predicted = mdl.predict(model, pairs).select("home", "visitor", "prediction")
+    return rows.join(predicted, ["home", "visitor"]).select(
+        "row_index", "home", "visitor", "in_training", "prediction", F.col("attendance").alias("actual"))
+
+
 def matchup_crowd_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted crowd per model row from home and visitor, trained on about 70%.
 
@@ -130,7 +143,8 @@ def matchup_crowd_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, scored = _fit_matchup_linear(spark, data_dir)
     key = _input_key(scored.withColumnRenamed("actual", "attendance"), "matchup_linear")
     base = shared_path(spark, "models", "matchup_linear", key)
-    model.write().overwrite().save(f"{base}/model")
+    if model:
+        model.write().overwrite().save(f"{base}/model")
     _record(split_sizes(scored), f"{base}/split_sizes")
     _record(met.regression_metrics(scored.where(~F.col("in_training")), "actual"), f"{base}/holdout_metrics")
     return scored
@@ -144,14 +158,19 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forests
 
+def _held_out(rows: DataFrame, model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
+    return with_predictions(rows.where(~F.col("in_training")), model, pairs).drop("in_training")
+
+
 def matchup_forest(spark: SparkSession, data_dir: str, max_depth: int = 5, num_trees: int = 20) -> DataFrame:
-    """Held-out crowds predicted by a random forest on the team indicators."""
-    encoded = encoded_matchup_rows(spark, data_dir)
-    model = mdl.fit_forest(encoded.where(F.col("in_training")), max_depth=max_depth, num_trees=num_trees,
-                           seed=FOREST_SEED)
-    held = encoded.where(~F.col("in_training"))
-    return model.transform(held).select("row_index", "home", "visitor", "prediction",
-                                        F.col("attendance").alias("actual"))
+    """Held-out crowds predicted by a random forest on the team indicators.
+
+    Every team adds an indicator that is examined for every pair of teams; leagues with
+    many thousands of teams are better served by ``matchup_forest_categorical``.
+    """
+    rows = matchup_rows(spark, data_dir)
+    train, pairs = encoded_pairs(rows)
+    return _held_out(rows, mdl.fit_forest(train, max_depth=max_depth, num_trees=num_trees, seed=FOREST_SEED), pairs)
 
 
 def matchup_forest_categorical(spark: SparkSession, data_dir: str, max_depth: int = 5,
@@ -163,12 +182,14 @@ def matchup_forest_categorical(spark: SparkSession, data_dir: str, max_depth: in
     """
     rows = matchup_rows(spark, data_dir)
     indexer = feat.team_encoder().fit(rows)
-    data = feat.assembler(["home_idx", "visitor_idx"]).transform(indexer.transform(rows))
+
+    def encode(df: DataFrame) -> DataFrame:
+        return feat.assembler(["home_idx", "visitor_idx"]).transform(indexer.transform(df))
+
+    train = encode(spread(mdl.pair_totals(rows.where("in_training")), "home", "visitor"))
     most = max(len(labels) for labels in indexer.stages[0].labelsArray)
-    model = mdl.forest(max_depth=max_depth, num_trees=num_trees, seed=FOREST_SEED).setMaxBins(max(32, most)).fit(
-        data.where(F.col("in_training")))
-    return model.transform(data.where(~F.col("in_training"))).select(
-        "row_index", "home", "visitor", "prediction", F.col("attendance").alias("actual"))
+    model = mdl.fit_categorical_forest(train, most, max_depth=max_depth, num_trees=num_trees, seed=FOREST_SEED)
+    return _held_out(rows, model, encode(rows.select("home", "visitor").distinct()))
 
 
 def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS,
@@ -177,12 +198,12 @@ def tuned_forest(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTHS,
 
     The holdout metrics are recorded under ``models/forest_tuning``.
     """
-    encoded = encoded_matchup_rows(spark, data_dir)
+    rows = matchup_rows(spark, data_dir)
+    train, pairs = encoded_pairs(rows, "fold")
     base = fresh_path(spark, "models", "forest_tuning")
-    train = encoded.where(F.col("in_training")).select("features", "attendance", "fold")
     search = mdl.tune_forest(train, f"{base}/nodes", depths, trees, fold_col="fold", seed=FOREST_SEED)
-    held = search.model.transform(encoded.where(~F.col("in_training")))
-    _record(met.regression_metrics(held, "attendance"), f"{base}/holdout_metrics")
+    held = _held_out(rows, search.model, pairs)
+    _record(met.regression_metrics(held, "actual"), f"{base}/holdout_metrics")
     return search, held
 
 
@@ -237,7 +258,7 @@ def _fit_lag(spark: SparkSession, data_dir: str):
 
 
 def lag_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season lag model's intercept and three weights; training rows recorded."""
+    """The season lag model's intercept and three weights, NULL if there are no rows to fit; training rows recorded."""
     model, rows = _fit_lag(spark, data_dir)
     base = shared_path(spark, "models", "season_linear", _lag_key(rows))
     _record(rows.where(F.col("in_training")).select("home", "target_season"), f"{base}/training_rows")
@@ -251,9 +272,9 @@ def _lag_key(rows: DataFrame) -> str:
 
 
 def lag_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out lag rows scored by the season lag model."""
+    """Held-out lag rows scored by the season lag model; no prediction if no rows were left to fit it on."""
     model, rows = _fit_lag(spark, data_dir)
-    held = model.transform(rows.where(~F.col("in_training")))
+    held = mdl.predict(model, rows.where(~F.col("in_training")))
     return held.select("home", "target_season", "year1", "year2", "year3", "year4", "prediction")
 
 
@@ -267,10 +288,10 @@ def season_forecast(spark: SparkSession, data_dir: str, target: int = 2020) -> D
     base = shared_path(spark, "models", "season_linear", _lag_key(rows))
     _record(rows.where(F.col("in_training")).select("home", "target_season"), f"{base}/training_rows")
     _record(mdl.coefficients(spark, model), f"{base}/coefficients")
-    held = model.transform(rows.where(~F.col("in_training")))
+    held = mdl.predict(model, rows.where(~F.col("in_training")))
     _record(met.regression_metrics(held, "year4"), f"{base}/holdout_metrics")
     inputs = panel_ops.forecast_inputs(panel_of(spark, data_dir), target, 3)
-    return model.transform(inputs).select("home", "year1", "year2", "year3", "prediction")
+    return mdl.predict(model, inputs).select("home", "year1", "year2", "year3", "prediction")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, target: int = 2019) -> DataFrame:
@@ -282,10 +303,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, target: int = 2019) ->
     """
     rows = reliable_checkpoint(panel_ops.lag_table(panel_of(spark, data_dir), 2015, target, 3))
     earlier, tested = rows.where(F.col("target_season") < target), rows.where(F.col("target_season") == target)
-    if earlier.isEmpty():
-        scored = tested.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = mdl.fit_lag_model(earlier).transform(tested)
+    scored = mdl.predict(mdl.fit_lag_model(earlier), tested)
     errors = [met.regression_metrics(scored, "year4", by).select(F.lit(name).alias("forecast"), "*")
               for name, by in (("model", "prediction"), ("last_season", "year3"))]
     _record(errors[0].unionByName(errors[1]), f"{fresh_path(spark, 'models', 'forecast_backtest')}/metrics")
@@ -301,15 +319,12 @@ def fixture_crowd_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     prediction if its home team never hosts or its visitor never visits in them.
     """
     fixtures = reliable_checkpoint(fixtures_of(schedule_pages(spark, data_dir)))
-    rows = spread(feat.model_rows(game_results(spark, data_dir)).select("row_index", "home", "visitor", "attendance"),
-                  "row_index")
-    if rows.isEmpty():
-        return fixtures.withColumn("prediction", F.lit(None).cast("double"))
+    games = mdl.pair_totals(feat.model_rows(game_results(spark, data_dir)))
     # unseen teams are skipped here and come back without a prediction
-    encoder = feat.fit_team_encoder(rows, handle_invalid="skip")
-    model = mdl.fit_matchup_linear(feat.matchup_features(rows, encoder)[0])
+    encoder = feat.fit_team_encoder(games, handle_invalid="skip")
+    model = mdl.fit_matchup_linear(feat.matchup_features(spread(games, "home", "visitor"), encoder)[0])
     pairs, _ = feat.matchup_features(fixtures.select("home", "visitor").distinct(), encoder)
-    return fixtures.join(model.transform(pairs).select("home", "visitor", "prediction"), ["home", "visitor"], "left").select(
+    return fixtures.join(mdl.predict(model, pairs).select("home", "visitor", "prediction"), ["home", "visitor"], "left").select(
         *fixtures.columns, "prediction")
 
 
@@ -319,11 +334,11 @@ def regression_metrics(spark: SparkSession, data_dir: str, depths=mdl.FULL_DEPTH
                        trees=mdl.FULL_TREES) -> DataFrame:
     """Holdout metrics of the season lag model, the matchup linear model and the tuned forest."""
     lag_model, lag = _fit_lag(spark, data_dir)
-    season = met.regression_metrics(lag_model.transform(lag.where(~F.col("in_training"))), "year4")
+    season = met.regression_metrics(mdl.predict(lag_model, lag.where(~F.col("in_training"))), "year4")
     _, scored = _fit_matchup_linear(spark, data_dir)
     matchup = met.regression_metrics(scored.where(~F.col("in_training")), "actual")
     _, held = tuned_forest(spark, data_dir, depths, trees)
-    tuned = met.regression_metrics(held, "attendance")
+    tuned = met.regression_metrics(held, "actual")
     parts = [season.select(F.lit("season_linear").alias("model"), "*"),
              matchup.select(F.lit("matchup_linear").alias("model"), "*"),
              tuned.select(F.lit("matchup_forest").alias("model"), "*")]

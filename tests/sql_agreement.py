@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("game_results", "game_documents", "schedule_pages", "rivalries")
-
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     con.close()
     return [tuple(_plain(v) for v in r) for r in rows]

@@ -80,8 +80,7 @@ def test_grid_ties_go_to_smaller_depth_then_fewer_trees():
 
 
 def test_search_refits_its_best_pair(spark, small_dir):
-    train = models.encoded_matchup_rows(spark, small_dir).where("in_training").select(
-        "features", "attendance", "fold")
+    train, _ = models.encoded_pairs(models.matchup_rows(spark, small_dir), "fold")
     search = mdl.tune_forest(train, fresh_path(spark, "test"), depths=(2, 3), trees=(1, 2))
     assert len(search.scores) == 4 and search.best == mdl.pick_best(search.scores)
     forest = search.model.stages[-1]
@@ -91,7 +90,7 @@ def test_search_refits_its_best_pair(spark, small_dir):
 def test_index_table_matches_the_fitted_indexer(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     table = {(r.column, r.name): r.idx for r in models.index_teams(spark, data_dir).collect()}
-    encoded = models.encoded_matchup_rows(spark, data_dir)
+    encoded, _ = feat.matchup_features(models.matchup_rows(spark, data_dir))
     fitted = set()
     for role in ("home", "visitor"):
         for r in encoded.select(role, f"{role}_idx").distinct().collect():
@@ -101,15 +100,16 @@ def test_index_table_matches_the_fitted_indexer(spark, data_root):
 
 def test_cut_forest_equals_a_smaller_fit(spark, small_dir):
     """Without bootstrap and with all features, cutting a forest gives what a smaller fit gives."""
-    rows = models.encoded_matchup_rows(spark, small_dir).select("features", "attendance", "fold").where("fold = 0")
+    games = models.matchup_rows(spark, small_dir).where("fold = 0")
+    rows, pairs = models.encoded_pairs(games.withColumn("in_training", F.lit(True)))
 
     def fit(depth, trees):
         return mdl.forest(max_depth=depth, num_trees=trees).setBootstrap(False).setFeatureSubsetStrategy("all").fit(rows)
 
     errors = mdl.squared_errors(fit(5, 2), rows, (2, 3, 5), (1, 2), "attendance", fresh_path(spark, "test"))
     for j, depth in enumerate((2, 3, 5)):
-        scored = fit(depth, 2).transform(rows)
-        expected = scored.agg(F.avg((F.col("prediction") - F.col("attendance")) ** 2)).first()[0]
+        predicted = fit(depth, 2).transform(pairs).select("home", "visitor", "prediction")
+        expected = games.join(predicted, ["home", "visitor"]).agg(F.avg((F.col("prediction") - F.col("attendance")) ** 2)).first()[0]
         assert np.allclose(errors[:, j], expected)
 
 
@@ -142,7 +142,7 @@ def test_categorical_forest_beats_the_training_mean(spark, small_dir):
 
 def test_linear_settings_count_the_indicators(spark, small_dir):
     got = {r["model"]: r for r in models.linear_model_settings(spark, small_dir).collect()}
-    encoded = models.encoded_matchup_rows(spark, small_dir).select(F.size(feat.as_array("features"))).first()[0]
+    encoded = models.encoded_pairs(models.matchup_rows(spark, small_dir))[1].select(F.size(feat.as_array("features"))).first()[0]
     assert (got["season_linear"].features, got["matchup_linear"].features) == (3, encoded)
 
 
@@ -170,3 +170,32 @@ def test_fixture_forecast_is_least_squares_over_all_clean_games(spark, small_dir
                 for h, v in zip(got["home"], got["visitor"])]
     assert len(got) and np.isfinite(expected).any()
     assert np.allclose(got["prediction"].astype(float), expected, rtol=1e-4, equal_nan=True)
+
+
+@pytest.fixture
+def few_games(spark, tmp_path):
+    """A function that writes a folder with made-up games of one season; each game has teams of its own."""
+
+    def write(n):
+        columns = ("row_index long, season int, date date, visitor string, home string, visitor_goals int, home_goals int, "
+                   "attendance int, reported_at timestamp")
+        rows = [(i, 2019, None, f"visitor {i}", f"host {i}", 1, 2, 9000 + 100 * i, None) for i in range(n)]
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{n}/game_results.parquet")
+        return f"{tmp_path}/{n}"
+
+    return write
+
+
+def test_categorical_forest_takes_more_teams_than_training_games(spark, few_games):
+    held = models.matchup_forest_categorical(spark, few_games(60)).collect()
+    assert 0 < len(held) < 60 and all(9000 <= r.prediction <= 14900 for r in held)
+
+
+def test_models_without_training_rows_predict_nothing(spark, few_games):
+    one_season, no_games = few_games(5), few_games(0)
+    for folder in (one_season, no_games):
+        assert [tuple(r) for r in models.lag_model_fit(spark, folder).collect()] == [
+            (t, None) for t in ("intercept", "year1", "year2", "year3")]
+        assert models.lag_model_holdout(spark, folder).count() == models.season_forecast(spark, folder).count() == 0
+    for job in (models.matchup_crowd_model, models.matchup_forest, models.matchup_forest_categorical):
+        assert job(spark, no_games).count() == 0
