@@ -9,8 +9,9 @@ A random token has a combined p-value anywhere between 0 and 1, an ordinary one
 (an identifier, a path) mostly near 0.  The p-values above one half therefore
 tell how many tokens of a length are random, and the limit for each length is
 set so that ordinary tokens make up at most a given share of those reported.
-Rare lengths are judged together with the lengths next to them.  Where even these
-hold too few tokens to tell, all but the least likely tokens are reported.
+Tokens of other lengths count as well, for less the further these are and the more
+tokens a length has itself.  Few tokens prove little, so chance is allowed for; the
+least likely tokens are never reported.
 
 Everything runs as DataFrame expressions.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdcast.llm.rows import let
+from crowdcast.llm.rows import let, running
 from crowdcast.session import reliable_checkpoint
 
 KINDS = ("assign", "access", "hex", "random")
@@ -31,9 +32,8 @@ HEX = "(?<![0-9a-f])[0-9a-f]{16,}"
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 MIN_VALUE = 12
 BINS = 20
-# With so many tokens above the lowest bin, chance moves the estimated share of
-# ordinary ones by about three hundredths.
-ENOUGH = 1000
+# A length with so many tokens above the lowest bin counts those of other lengths half.
+PRIOR = 1000
 
 # Encodings from narrow to wide, with their symbols in order of value.
 ENCODINGS = (
@@ -54,19 +54,24 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    kind_of = "array<struct<start:int,kind:int,end:int,found:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind_of).alias("spans"))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["found"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(matches: Column) -> Column:
+        # a match ends behind all matches and gaps up to it
+        ends = running(F.zip_with(matches, F.slice(pieces, F.lit(1), F.size(matches)), lambda m, gap: F.length(m) + gap), lambda a, x: a + x)
+        return F.zip_with(matches, ends, lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), m.alias("found")))
 
-    pairs = F.zip_with(found, F.slice(pieces, F.lit(1), F.size(found)),
-                       lambda m, gap: F.struct(gap.alias("gap"), m.alias("found")))
-    spans = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(kind_of))
+    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,found:string>>")
+    return F.when(F.regexp_like(text, F.lit(pattern)), let(found, place)).otherwise(nothing)
+
+
+def _free_tokens(spans: Column) -> Column:
+    """The tokens among ``spans``, which come in order of start and kind, that overlap no pattern's match."""
+    token = KINDS.index("random")
+    reach = running(F.transform(spans, lambda s: F.when(s["kind"] < token, s["end"]).otherwise(0)), lambda a, x: F.greatest(a, x))
+    # tokens don't overlap each other, so a span that starts within one is a pattern's and comes next
+    return let(reach, lambda r: F.filter(spans, lambda s, i: (s["kind"] == token) & (F.get(r, i) <= s["start"]) & (
+        F.coalesce(F.get(spans, i + 1)["start"], s["end"]) >= s["end"])))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -157,19 +162,16 @@ def length_limits(counts: dict[int, list[int]], false_share: float) -> dict[int,
     """Least p-value to report for each length class, from its tokens per bin of p-values."""
     limits = {}
     for length, own in counts.items():
-        near, reach = own, 0
-        while sum(near[1:]) < ENOUGH and reach < max(abs(x - length) for x in counts):
-            reach += 1
-            near = [sum(c) for c in zip(*(n for x, n in counts.items() if abs(x - length) <= reach))]
-        sparse = sum(near[1:]) < ENOUGH
+        share = PRIOR / (PRIOR + sum(own[1:]))
+        near = [sum(c * (1 if x == length else share / 2 ** abs(x - length)) for x, c in zip(counts, bins))
+                for bins in zip(*counts.values())]
         upper = sum(near[BINS // 2:])
         per_bin = upper / (BINS - BINS // 2)  # random tokens, spread evenly
-        # the lowest bin, where ordinary tokens gather, is open only to lengths with tokens enough of their own
-        for b in range(int(sum(own[1:]) < ENOUGH), BINS // 2 + 1):
+        for b in range(1, BINS // 2 + 1):
             reported = sum(near[b:])
             below = (BINS // 2 - b) / (BINS - BINS // 2)
             # two standard deviations of the difference that random tokens alone would show
-            chance = 2 * ((upper + 1) * below * (1 + below)) ** 0.5 if sparse else 0.0
+            chance = 2 * ((upper + 1) * below * (1 + below)) ** 0.5
             if reported - per_bin * (BINS - b) <= false_share * reported + chance:
                 break
         limits[length] = b / BINS
@@ -185,7 +187,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     match from left to right without overlap within a kind; matches of different
     kinds may overlap.  Random tokens are reported where no pattern matched.
 
-    * Null and empty texts have no spans.
+    * Null and empty texts have no spans, and an empty table gives no rows.
+    * Very long texts are searched whole; the work grows little faster than
+      their number of matches.
     * Repeated rows are searched each for itself.
     * Other columns are not read.
     """
@@ -193,10 +197,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...]
     df = docs.select(F.struct(*keep).alias("row"), text.alias("text"))
     assign = F.filter(_matches(F.col("text"), ASSIGN, 0),
                       lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= MIN_VALUE)
-    df = df.select("row", F.concat(assign, _matches(F.col("text"), ACCESS, 1), _matches(F.col("text"), HEX, 2)).alias("base"),
-                   _matches(F.col("text"), TOKEN, 3).alias("tokens"))
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    df = df.select("row", F.transform("base", lambda m: m.dropFields("found")).alias("base"), free.alias("tokens"))
+    spans = F.concat(assign, _matches(F.col("text"), ACCESS, 1), _matches(F.col("text"), HEX, 2), _matches(F.col("text"), TOKEN, 3))
+    split = let(F.sort_array(spans), lambda s: F.struct(
+        F.transform(F.filter(s, lambda m: m["kind"] < 3), lambda m: m.dropFields("found")).alias("base"), _free_tokens(s).alias("tokens")))
+    df = df.select("row", split.alias("spans")).select("row", "spans.*")
     scored = F.transform("tokens", lambda t: t.withField("p", randomness(t["found"])))
     df = reliable_checkpoint(df.select("row", "base", F.filter(scored, lambda t: t["p"].isNotNull()).alias("tokens")))
 

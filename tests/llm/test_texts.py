@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from crowdcast.llm.decontamination import contained_items
 from crowdcast.llm.exchange import pack_undecided, row_key, unpack
 from crowdcast.llm.lines import remove_repeated_lines
 from crowdcast.llm.passages import _occurs_again, remove_repeated_passages
-from crowdcast.llm.secrets import describe_spans, find_secrets, length_limits, randomness
+from crowdcast.llm.secrets import ACCESS, ASSIGN, HEX, TOKEN, describe_spans, find_secrets, length_limits, randomness
 from crowdcast.llm.simhash import near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, text_key string, shard int"
@@ -211,7 +212,7 @@ def test_limits_of_rare_lengths_follow_their_neighbours():
     assert length_limits({9: lone, 10: bins(b0=5000)}, 0.05)[9] == 0.05
     # most tokens of the next length that look as random as this one are ordinary
     assert length_limits({9: lone, 10: bins(b0=5000, b3=900, b7=900)}, 0.05)[9] == 0.4
-    assert length_limits({9: [100] * 20, 10: bins(b0=50)}, 0.05) == {9: 0.0, 10: 0.05}
+    assert length_limits({9: [100] * 20, 10: bins(b0=50)}, 0.05) == {9: 0.05, 10: 0.05}
 
 
 def test_word_scores_match_plain_counts(docs, rows):
@@ -236,3 +237,30 @@ def test_empty_tables(docs):
 def test_kept_text_digest_is_of_utf8(docs):
     row = remove_repeated_passages(docs).where("doc_id = 12").select("text", F.sha2("text", 256).alias("digest")).first()
     assert row.digest == hashlib.sha256(row.text.encode()).hexdigest()
+
+
+def test_limits_do_not_jump_with_the_number_of_tokens():
+    def limit(n):
+        return length_limits({9: [5 * n, *[n] * 19], 10: [5000, *[300] * 5, *[0] * 14]}, 0.05)[9]
+
+    steps = [limit(n) for n in range(1, 200)]
+    assert steps == sorted(steps, reverse=True) and max(a - b for a, b in zip(steps, steps[1:])) < 0.11
+
+
+def test_secrets_of_a_text_with_very_many_matches(spark):
+    # made-up hexadecimal strings and tokens, some of which touch or overlap
+    rng = random.Random(6)
+    parts = [rng.choice(("deadbeef01234567", "token=abcdefghijkl", "é x", "AbCdEfGh0123456789-_xyzQRS", "AbCdEfGh0123456789zzzzdeadbeefdeadbeef")) for _ in range(120_000)]
+    text = " ".join(parts)
+    patterns = (ASSIGN, ACCESS, HEX)
+    base = sorted((m.start(), k, m.end()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if k or len(m[2]) >= 12)
+    begun = time.monotonic()
+    row = find_secrets(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert time.monotonic() - begun < 60
+    spans = [tuple(s) for s in row.spans]
+    assert [s for s in spans if s[1] < 3] == base
+    taken = [False] * len(text)
+    for a, _, b in base:
+        taken[a:b] = [True] * (b - a)
+    free = {(m.start(), 3, m.end()) for m in re.finditer(TOKEN, text) if not any(taken[m.start():m.end()])}
+    assert {s for s in spans if s[1] == 3} <= free
