@@ -3,12 +3,18 @@
 Each text is measured: length, symbols, repeated lines, repeated word triples
 and more.  Quantile sketches of these measures are built for each language and
 source; sketches merge, so the figures of a whole language or corpus come from
-the same sketches.  A text is rejected if a measure lies far outside the middle
-half of its group.  Everything runs as DataFrame expressions.
+the same sketches.  A text is rejected if a measure lies far above what is usual
+in its group.  Everything runs as DataFrame expressions.
+
+Most texts have no symbols or repeats at all, so their plain shares don't tell
+what is unusual.  The sketches therefore hold ``log((count + 1) / (size + 1))``,
+which varies even then, and less in a group of long texts.  Limits are set from
+the lower half of a group only, so junk can make up nearly half of it.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,27 +24,29 @@ from crowdcast.session import reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = "[#*$%&|<>]"
+TWICE = math.log(2)
 BROADCAST_ROWS = 50_000  # threshold rows, about 100 bytes each
 
 
 class Rule(NamedTuple):
-    """Reject values over ``q3 + reach * (q3 - q1) + slack`` of the group.
+    """Reject texts in which ``part`` makes up too much of ``whole``.
 
-    ``slack`` is the least difference from a usual text that matters; without
-    it, a group of nearly equal values would reject its slightest outliers.
+    The limit lies ``reach`` times as far above the median of the group's
+    logarithms as the lower quartile lies below it, or ``reach`` doublings above
+    it in a group of nearly equal texts.
     """
 
-    measure: str
+    part: str
+    whole: str
     reach: float
-    slack: float
 
 
 RULES = (
-    Rule("symbol_share", 3.0, 0.10),
-    Rule("repeat_share", 3.0, 0.20),
-    Rule("dup_line_share", 3.0, 0.50),
-    Rule("mark_share", 3.0, 0.25),
-    Rule("capital_share", 3.0, 0.25),
+    Rule("n_symbols", "n_words", 5.0),
+    Rule("n_repeat_words", "n_words", 7.0),
+    Rule("n_dup_lines", "n_lines", 3.0),
+    Rule("n_marked", "n_words", 5.0),
+    Rule("n_capitals", "n_words", 5.0),
 )
 
 
@@ -76,29 +84,16 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select("row", F.struct(*measures).alias("measures"))
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(f"measures.{part}").cast("double"), F.col(f"measures.{whole}")), F.lit(0.0))
-
-
-SHARES = {
-    "symbol_share": ("n_symbols", "n_words"),
-    "repeat_share": ("n_repeat_words", "n_words"),
-    "dup_line_share": ("n_dup_lines", "n_lines"),
-    "mark_share": ("n_marked", "n_words"),
-    "capital_share": ("n_capitals", "n_words"),
-}
-
+def thresholds(measured: DataFrame, prior: int) -> DataFrame:
+    """The largest share that each rule allows for each (``lang``, ``source``).
 
-def thresholds(shares: DataFrame, min_rows: int) -> DataFrame:
-    """Upper limits for each (``lang``, ``source``).
-
-    A group of fewer than ``min_rows`` texts takes the limits of its language,
-    and a small language those of the corpus, all merged from the same sketches.
+    A group's quantiles are averaged with those of its language, which count as
+    ``prior`` texts, and these in turn with those of the corpus.
     """
-    names = [r.measure for r in RULES]
-    sketches = shares.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names])
-    sketches = reliable_checkpoint(sketches)
+    names = [r.part for r in RULES]
+    logs = [F.log((F.col(f"measures.{r.part}") + 1.0) / (F.col(f"measures.{r.whole}") + 1.0)).alias(r.part) for r in RULES]
+    sketches = reliable_checkpoint(measured.select("lang", "source", *logs).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in names]))
 
     def merged(level: str, *by: str) -> DataFrame:
         return sketches.groupBy(*by).agg(F.sum("n").alias(f"{level}_n"),
@@ -107,43 +102,49 @@ def thresholds(shares: DataFrame, min_rows: int) -> DataFrame:
     lang = merged("lang", "lang").withColumnRenamed("lang", "of_lang")
     joined = (sketches.join(lang, F.col("lang").eqNullSafe(F.col("of_lang")))
               .join(F.broadcast(merged("all")), F.lit(True)))  # a single row
+
+    def quantile(part: str, q: float) -> Column:
+        own, wider, all_ = (F.kll_sketch_get_quantile_double(F.col(level + part), F.lit(q)) for level in ("", "lang_", "all_"))
+        wider = (F.col("lang_n") * wider + prior * all_) / (F.col("lang_n") + prior)
+        return (F.col("n") * own + prior * wider) / (F.col("n") + prior)
+
     limits = []
-    for rule in RULES:
-        c = rule.measure
-        sketch = F.when(F.col("n") >= min_rows, F.col(c)).when(F.col("lang_n") >= min_rows, F.col(f"lang_{c}")) \
-            .otherwise(F.col(f"all_{c}"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((q3 + rule.reach * (q3 - q1) + rule.slack).alias(f"max_{c}"))
+    for r in RULES:
+        usual = quantile(r.part, 0.5)
+        spread = F.greatest(usual - quantile(r.part, 0.25), F.lit(TWICE))
+        limits.append(F.exp(usual + r.reach * spread).alias(f"max_{r.part}"))
     return joined.select("lang", "source", *limits)
 
 
 def judge(measured: DataFrame, lang_col: str = "lang", source_col: str = "source", min_words: int = 50,
-          max_repeat_share: float = 0.5, min_rows: int = 200) -> DataFrame:
+          max_repeat_share: float = 0.5, prior: int = 1000) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the output of ``measure``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words and texts in
     which more than ``max_repeat_share`` of the words stand in repeated
     triples.  ``kept`` is false for these and for texts over a limit of their
-    group.  The input is read twice; pass a table or a checkpoint.
+    group, whose ``thresholds`` take ``prior``.  The input is read twice; pass a
+    table or a checkpoint.
 
-    * A null text counts as empty, and is rejected as too short.
+    * A null text counts as empty.  Empty texts are rejected if ``min_words`` is
+      1 or more, and play no part in the limits.
     * Null languages and sources form groups of their own.
-    * Texts exactly at a limit are kept.  Repeated rows are judged alike.
+    * Texts exactly at a limit are kept, and one occurrence never exceeds a
+      limit.  Repeated rows are judged alike.  Very long texts are judged whole.
+    * An empty table gives no rows.
     """
-    shares = measured.select("row", "measures", F.col(f"row.{lang_col}").alias("lang"),
-                             F.col(f"row.{source_col}").alias("source"),
-                             *[_share(*parts).alias(name) for name, parts in SHARES.items()])
+    shares = measured.select("row", "measures", F.col(f"row.{lang_col}").alias("lang"), F.col(f"row.{source_col}").alias("source"))
     base_failed = (F.col("measures.n_words") < min_words) | (
         F.col("measures.n_repeat_words") > max_repeat_share * F.col("measures.n_words"))
     shares = shares.withColumn("base_failed", base_failed)
-    limits = reliable_checkpoint(thresholds(shares.where("measures.n_words > 0"), min_rows))
+    limits = reliable_checkpoint(thresholds(shares.where("measures.n_words > 0"), prior))
     if limits.count() <= BROADCAST_ROWS:
         limits = F.broadcast(limits)
     limits = limits.withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     joined = shares.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                          & F.col("source").eqNullSafe(F.col("of_source")), "left")
-    within = [F.coalesce(F.col(r.measure) <= F.col(f"max_{r.measure}"), F.lit(True)) for r in RULES]
     kept = ~F.col("base_failed")
-    for ok in within:
-        kept &= ok
+    for r in RULES:
+        most = 1 + F.col(f"max_{r.part}") * F.col(f"measures.{r.whole}")
+        kept &= F.coalesce(F.col(f"measures.{r.part}") <= most, F.lit(True))
     return joined.select("row", "measures", "base_failed", kept.alias("kept"))

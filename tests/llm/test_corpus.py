@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,35 @@ def test_rules_reject_junk_and_keep_prose(docs):
         assert r.base_failed == (r.n_words < 50)
 
 
+def test_groups_with_other_habits_have_other_limits(spark):
+    """The same text with symbols is kept where symbols are usual and rejected where they aren't."""
+    rng = random.Random(3)
+    rows = []
+    for source, share in (("prose", 0.0), ("tables", 0.3)):
+        for i in range(400):
+            words = [f"word{rng.randrange(10**6)}" for _ in range(rng.randrange(60, 300))]
+            rows.append((source, i, " ".join(w + " |" if rng.random() < share else w for w in words)))
+    probe = " ".join(f"other{i} |" if i % 3 == 0 else f"other{i}" for i in range(150))
+    df = spark.createDataFrame([*rows, ("prose", -1, probe), ("tables", -1, probe)], "source string, doc_id int, text string")
+    judged = judge(measure(df.withColumn("lang", F.lit("en"))), prior=20).select("row.source", "row.doc_id", "kept").collect()
+    assert {r.source: r.kept for r in judged if r.doc_id < 0} == {"prose": False, "tables": True}
+    assert all(r.kept for r in judged if r.doc_id >= 0)
+    assert judge(measure(df.withColumn("lang", F.lit("en")).limit(0))).count() == 0
+
+
+def test_measures_match_plain_counts(spark):
+    texts = ["a|b #c\n\né😀 $ x\na|b #c\n", "x\x0by\tz x y z", "<a> & b%", "", None, "\n \n", "long word " * 40_000]
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in measure(df).select("row.doc_id", "measures.*").collect():
+        text = texts[r.doc_id] or ""
+        words, lines = word.findall(text), [x for x in text.split("\n") if word.search(x)]
+        triples = Counter(zip(words, words[1:], words[2:]))
+        repeated = {i + j for i, t in enumerate(zip(words, words[1:], words[2:])) if triples[t] > 1 for j in range(3)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+
+
 def test_repeated_words_count_those_in_repeated_triples(spark):
     texts = ["a b c x a b c", "a a a a", "a b", "a b c\na b c\n\nd", "x y z"]
     got = measure(spark.createDataFrame([(t,) for t in texts], "text string")).select("row.text", "measures.*").collect()
