@@ -21,8 +21,8 @@ from crowdcast.session import fresh_path, reliable_checkpoint
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return judge(reliable_checkpoint(measure(docs))).where("kept").select("row.*")
+    """Drop documents that the quality rules reject; short ones stay if they have a word."""
+    return judge(reliable_checkpoint(measure(docs)), min_words=1).where("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
