@@ -166,6 +166,7 @@ def test_pipeline_keeps_one_copy_and_clean_texts(spark, docs, tmp_path):
         out.write.parquet(f"{folder}/{i}")
         stage_docs = spark.read.parquet(f"{folder}/{i}")
     kept = Counter(r.doc_id for r in stage_docs.collect())
-    assert set(kept) == {800} | {i for i in range(600) if i % 10 and i != 11}
+    # the short text without an id stays as well
+    assert set(kept) == {800, None} | {i for i in range(600) if i % 10 and i != 11}
     assert set(kept.values()) == {1}
     assert corpus_pipeline.run(spark, folder).count() > 0
