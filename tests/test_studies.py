@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from crowdcast.ml.effects import fit_effects
 from crowdcast.operators.pages import page_changes
 from crowdcast.operators.studies import similar_names
 from crowdcast.plans import studies
@@ -29,6 +30,14 @@ def test_usual_crowds_balance_with_cut_off_surprises(spark, small_dir):
     assert got.groupby(["home", "visitor"])["expected"].nunique().max() == 1
 
 
+def test_effects_of_few_or_no_games(spark):
+    games = spark.createDataFrame([("a", "x", 10), ("a", "x", 20), ("b", "y", 5)], "home string, visitor string, crowd int")
+    for limit in (None, 100.0):
+        fitted = fit_effects(games, ("home", "visitor"), "crowd", limit=limit)
+        assert sorted(round(r.expected, 2) for r in fitted.collect()) == [5, 15, 15]
+        assert fit_effects(games.limit(0), ("home", "visitor"), "crowd", limit=limit).count() == 0
+
+
 def test_rivalry_effect_is_least_squares(spark, small_dir):
     got = studies.rivalry_effect(spark, small_dir).first()
     rows = game_results(spark, small_dir).where("attendance < 25000 AND home IS NOT NULL AND visitor IS NOT NULL").toPandas()
