@@ -6,10 +6,12 @@ import os
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from crowdcast.ml.effects import fit_effects
 from crowdcast.operators.pages import page_changes
+from crowdcast.operators.ratings import team_ratings
 from crowdcast.operators.studies import similar_names
 from crowdcast.plans import studies
 from crowdcast.sources.tables import game_results, rivalries
@@ -38,6 +40,34 @@ def test_effects_of_few_or_no_games(spark):
         assert fit_effects(games.limit(0), ("home", "visitor"), "crowd", limit=limit).count() == 0
 
 
+def test_ratings_explain_goal_margins(spark, small_dir):
+    got = studies.team_strength_ratings(spark, small_dir).toPandas()
+    rows = game_results(spark, small_dir).toPandas().sort_values(["reported_at", "row_index"])
+    rows = rows.drop_duplicates(["season", "date", "home", "visitor"], keep="last").dropna(subset=["home_goals", "visitor_goals", "home", "visitor"])
+    rows = rows[rows["home"] != rows["visitor"]]
+    rating = got.set_index(["season", "team"])["rating"]
+    host, visitor = ([rating[k] for k in zip(rows["season"], rows[c])] for c in ("home", "visitor"))
+    rows["rest"] = rows["home_goals"] - rows["visitor_goals"] - np.array(host) + np.array(visitor) - rows["season"].map(
+        got.groupby("season")["home_advantage"].first())
+    assert rows.groupby("season")["rest"].mean().abs().max() < 1e-3
+    sides = pd.concat([rows[["season", "home", "rest"]].set_axis(["season", "team", "rest"], axis=1),
+                       rows[["season", "visitor", "rest"]].set_axis(["season", "team", "rest"], axis=1).assign(rest=-rows["rest"])])
+    by_team = sides.groupby(["season", "team"])["rest"]
+    assert by_team.mean().abs().max() < 1e-3
+    assert by_team.size().to_dict() == got.set_index(["season", "team"])["games"].to_dict()
+
+
+def test_ratings_compare_linked_teams_only(spark):
+    # in season 1, hosts win by one goal more than the difference in strength
+    games = [(1, "a", "b", 3, 0), (1, "b", "a", 0, 1), (1, "b", "c", 2, 0), (1, "x", "y", 2, 0), (1, "y", "x", 1, 1), (2, "c", "a", 5, 5)]
+    table = spark.createDataFrame(games, "season int, home string, visitor string, home_goals int, visitor_goals int")
+    got = {(r.season, r.team): (r.games, r.linked_to, round(r.rating, 2), r.place) for r in team_ratings(table).collect()}
+    assert {k[1]: v for k, v in got.items() if k[0] == 1} == {
+        "a": (2, "a", 1.67, 3), "b": (3, "a", -0.33, 2), "c": (1, "a", -1.33, 1), "x": (2, "x", 0.5, 2), "y": (2, "x", -0.5, 1)}
+    assert {k[1]: v[:2] for k, v in got.items() if k[0] == 2} == {"a": (1, "a"), "c": (1, "a")}
+    assert team_ratings(table.limit(0)).count() == 0
+
+
 def test_rivalry_effect_is_least_squares(spark, small_dir):
     got = studies.rivalry_effect(spark, small_dir).first()
     rows = game_results(spark, small_dir).where("attendance < 25000 AND home IS NOT NULL AND visitor IS NOT NULL").toPandas()
