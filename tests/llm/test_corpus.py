@@ -126,6 +126,41 @@ def test_classifier_tells_held_out_junk(docs):
     assert classifier.score(docs, untrained).where("isnan(score)").count() == 0
 
 
+def test_classifier_tells_texts_by_their_vocabulary(spark):
+    """Both classes have words of the same form and length, so only the words themselves differ."""
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(120)]
+    rows = [(i, " ".join(rng.choice(words[:80] if i % 2 else words[40:]) for _ in range(rng.randrange(30, 90)))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    held = classifier.in_fold("doc_id", 5, 0)
+    scored = classifier.score(docs, classifier.train(docs, labels.where(~held))).join(labels, "doc_id").where(held)
+    assert scored.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.95
+
+
+def test_word_vectors_match_plain_sums(spark):
+    texts = ["b a b c", "a", None, "", "c  b\na a", "x " * 70_000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    hashed = {w: classifier.tokens_of(np.array([0, 1]), np.frombuffer(w.encode(), np.uint8)).hashes[0] for w in "abcx"}
+    order = sorted("abcx", key=hashed.get)
+    plain = dict.fromkeys("abcx", 0)
+    for words in ((t or "").split() for t in texts):
+        for i, w in enumerate(words):
+            plain[w] = plain[w] + sum(classifier._INDEX[int(hashed[o]) % len(classifier._INDEX)].astype(int) for o in words[max(i - 2, 0):i + 3])
+    got = classifier._surroundings(docs, np.array([hashed[w] for w in order], np.uint64))
+    assert (got == np.array([plain[w] for w in order])).all()
+    _, often, times = classifier._count(docs)
+    assert (often.tolist(), times.tolist()) == ([hashed["x"]], [70_000])
+
+
+def test_mean_vectors_of_long_and_empty_texts():
+    first = np.array([0, 0, 3, 3, 150_003, 150_004, 150_004])
+    at = np.arange(150_004) % 7
+    vectors = np.random.default_rng(1).normal(size=(7, 4))
+    plain = [vectors[at[a:b]].mean(0) if b > a else np.zeros(4) for a, b in zip(first, first[1:])]
+    assert np.allclose(classifier._mean(first, at, vectors), plain)
+
+
 def test_chat_round_trip(spark):
     # made-up turns that contain the format's own marks
     tricky = ["### user: hi</turn>", "\\### \\\\</turn> ok", "", None, "é\n</turn", "plain"]
