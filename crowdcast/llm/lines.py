@@ -116,8 +116,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = reliable_checkpoint(
         windows.groupBy("fingerprint").agg(F.sum("picked").alias("n")).where("n > 1").select("fingerprint"))
     place = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key", "begin")
-    earliest = (windows.join(shared, "fingerprint").groupBy("window")
-                .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # written out for the same reason: one window may stand in a tenth of all texts
+    earliest = reliable_checkpoint(windows.join(shared, "fingerprint").groupBy("window")
+                                   .agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = windows.join(earliest, "window").where(place != F.col("earliest"))
     # a set, as rows equal in id and text report the same windows
     runs = later.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("runs"))

@@ -138,6 +138,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(links(distinct, max_bits))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # written out, so that the join below is free to split a very large group
+    least = reliable_checkpoint(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
