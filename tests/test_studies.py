@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crowdcast.ml import effects
 from crowdcast.ml.effects import fit_effects
 from crowdcast.operators.pages import page_changes
 from crowdcast.operators.ratings import team_ratings
@@ -40,6 +41,21 @@ def test_effects_of_few_or_no_games(spark):
         assert fit_effects(games.limit(0), ("home", "visitor"), "crowd", limit=limit).count() == 0
 
 
+@pytest.fixture
+def names_stay(spark, monkeypatch):
+    """Fails a test that fetches whole tables, such as those of all team names, to the driver."""
+
+    def refuse(_):
+        raise AssertionError("a table was fetched")
+
+    monkeypatch.setattr(type(spark.range(1)), "toPandas", refuse)
+
+
+def test_effects_leave_names_in_spark(spark, names_stay):
+    games = spark.createDataFrame([("a", "x", 10), ("a", "x", 20), ("b", "y", 5)], "home string, visitor string, crowd int")
+    assert sorted(round(r.expected, 2) for r in fit_effects(games, ("home", "visitor"), "crowd").collect()) == [5, 15, 15]
+
+
 def test_ratings_explain_goal_margins(spark, small_dir):
     got = studies.team_strength_ratings(spark, small_dir).toPandas()
     rows = game_results(spark, small_dir).toPandas().sort_values(["reported_at", "row_index"])
