@@ -109,6 +109,11 @@ def test_rivalry_effect_is_least_squares(spark, small_dir):
     assert np.isclose(got.lift, lift, rtol=1e-4) and np.isclose(got.standard_error, np.sqrt((by_home ** 2).sum()) / (u @ u), rtol=1e-4)
 
 
+def test_ratings_leave_names_in_spark(spark, names_stay):
+    table = spark.createDataFrame([(1, "a", "b", 3, 0), (1, "b", "a", 0, 1)], "season int, home string, visitor string, home_goals int, visitor_goals int")
+    assert {r.team: r.place for r in team_ratings(table).collect()} == {"a": 2, "b": 1}
+
+
 def test_similar_names_are_all_those_within_two_edits(spark):
     names = ["Ab", "B", "Kelton Foxes", " kelton foxes\xa0", "Keltón Foxes", "Kelton Fox", "Kleton Foxes", "Kelton Foxess ", "Other", None]
 
