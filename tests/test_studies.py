@@ -56,6 +56,16 @@ def test_effects_leave_names_in_spark(spark, names_stay):
     assert sorted(round(r.expected, 2) for r in fit_effects(games, ("home", "visitor"), "crowd").collect()) == [5, 15, 15]
 
 
+def test_usual_crowds_add_up_over_blocks(spark, names_stay, monkeypatch):
+    """Sums that travel in many blocks, from many packs of rows, give the same usual crowds."""
+    monkeypatch.setattr(effects, "BLOCK", 3)
+    monkeypatch.setattr(effects, "ROWS_PER_PACK", 1)
+    rows = [(f"h{h}", f"v{v}", 1000 * h + 10 * v + (50_000 if h == v == 3 else 0)) for h in range(8) for v in range(8)]
+    games = spark.createDataFrame(rows, "home string, visitor string, crowd int")
+    fitted = fit_effects(games, ("home", "visitor"), "crowd", limit=10.0, tolerance=0.01).collect()
+    assert len(fitted) == 64 and all(abs(r.expected - 1000 * int(r.home[1]) - 10 * int(r.visitor[1])) < 5 for r in fitted)
+
+
 def test_ratings_explain_goal_margins(spark, small_dir):
     got = studies.team_strength_ratings(spark, small_dir).toPandas()
     rows = game_results(spark, small_dir).toPandas().sort_values(["reported_at", "row_index"])
