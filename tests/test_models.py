@@ -172,6 +172,16 @@ def test_fixture_forecast_is_least_squares_over_all_clean_games(spark, small_dir
     assert np.allclose(got["prediction"].astype(float), expected, rtol=1e-4, equal_nan=True)
 
 
+def test_matchup_model_is_solved_by_team(spark, monkeypatch):
+    """No array with a place for each team is built per row, so the fit does not slow down with the number of teams."""
+    monkeypatch.setattr(mdl, "matchup_linear", None)
+    games = spark.createDataFrame([(h, v, 100 * i + 10 * j) for i, h in enumerate("abc") for j, v in enumerate("xyz")], "home string, visitor string, attendance int")
+    model = mdl.fit_matchup_linear(mdl.pair_totals(games))
+    assert all(abs(r.prediction - r.attendance) < 0.01 for r in mdl.predict(model, games).collect())
+    unseen = mdl.predict(model, spark.createDataFrame([("new", "x")], "home string, visitor string")).first()
+    assert abs(unseen.prediction - 100) < 0.01  # an average host
+
+
 @pytest.fixture
 def few_games(spark, tmp_path):
     """A function that writes a folder with made-up games of one season; each game has teams of its own."""
