@@ -182,6 +182,18 @@ def test_matchup_model_is_solved_by_team(spark, monkeypatch):
     assert abs(unseen.prediction - 100) < 0.01  # an average host
 
 
+def test_team_forest_splits_like_a_dense_forest(spark):
+    """On few teams, without random choices, splits found team by team equal those found on indicator vectors."""
+    rng = np.random.default_rng(1)
+    games = [(f"h{h}", f"v{v}", int(rng.integers(5000, 9000)) + 900 * h, True) for h in range(6) for v in range(7) for _ in range(1 + (h + v) % 3)]
+    rows, _ = models.encoded_pairs(spark.createDataFrame(games, "home string, visitor string, attendance int, in_training boolean"))
+    found = []
+    for make in (mdl.forest, mdl.category_forest):
+        fitted = make(max_depth=4, num_trees=1).setBootstrap(False).setFeatureSubsetStrategy("all").fit(rows)
+        found.append({(r.home, r.visitor): r.prediction for r in fitted.transform(rows).select("home", "visitor", "prediction").collect()})
+    assert len(found[0]) == 42 and all(np.isclose(p, found[1][k]) for k, p in found[0].items())
+
+
 @pytest.fixture
 def few_games(spark, tmp_path):
     """A function that writes a folder with made-up games of one season; each game has teams of its own."""
