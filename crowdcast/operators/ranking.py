@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdcast.session import reliable_checkpoint
+from crowdcast.session import written_once
 
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the record number here
 
@@ -34,22 +34,23 @@ def with_position(df: DataFrame, order: Sequence[Column], groups: Sequence[str]
     """
     keys = _sort_keys(groups, order)
     # Range bounds come from sampling, and each use of an unmaterialised
-    # plan may sample anew; the tagged rows are therefore checkpointed once
-    # so that the offsets and the rows they are joined to agree.  Without a
+    # plan may sample anew; the tagged rows are therefore written once, so
+    # that the offsets and the rows they are joined to agree.  Without a
     # fixed partition count, adaptive execution may coalesce small ranges.
     ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     tagged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS))))
-    tagged = reliable_checkpoint(tagged)
+    tagged = written_once(tagged)
     runs = (tagged.groupBy("_task", *groups)
             .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(F.col("_task").alias("_r_task"), *[F.col(g).alias(f"_r_{g}") for g in groups],
                        "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     cond = [F.col("_task") == F.col("_r_task")] + [F.col(g).eqNullSafe(F.col(f"_r_{g}")) for g in groups]
-    joined = tagged.join(runs, cond, "inner")
+    # without groups there is one offset for each task, so the rows need not move again
+    joined = tagged.join(runs if groups else F.broadcast(runs), cond, "inner")
     out = joined.select(*df.columns, (F.col("_before") + F.col("_local") - F.col("_first")).alias(name))
     return out
 

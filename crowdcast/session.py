@@ -108,6 +108,18 @@ def reliable_checkpoint(df):
     return df.checkpoint(eager=True)
 
 
+def written_once(df):
+    """``df`` written as Parquet to a new folder under the shared work folder, and read back.
+
+    Like ``reliable_checkpoint``, for tables as long as the input: compressed by
+    column, they take a fraction of a checkpoint's space.  How the rows were dealt
+    out and sorted is not kept.
+    """
+    path = fresh_path(df.sparkSession, "written")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_key(data_dir: str) -> str:
     """A short stable key for a table folder, to keep outputs of different inputs apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]

@@ -200,3 +200,10 @@ def test_split_is_repeatable_and_independent_of_partitioning(spark):
     assert joined.where(F.col("t") != F.col("u")).count() == 0
     share = a.where("t").count() / 20000
     assert abs(share - 0.7) < 3 * math.sqrt(0.21 / 20000)
+
+
+def test_positions_over_all_rows_move_the_rows_once(spark):
+    df = spark.range(1000).withColumn("v", F.col("id") % 7)
+    pos = with_position(df, [F.col("v"), F.col("id")], num_partitions=5)
+    assert "BroadcastHashJoin" in pos._jdf.queryExecution().sparkPlan().toString()
+    assert [r["id"] for r in pos.orderBy("pos").collect()] == sorted(range(1000), key=lambda i: (i % 7, i))
