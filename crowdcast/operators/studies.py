@@ -101,17 +101,22 @@ def similar_names(games: DataFrame, max_distance: int = 2) -> DataFrame:
 
 def compare_stores(flat: DataFrame, documents: DataFrame) -> DataFrame:
     """One row for each game of either store: its copies in both, and whether these agree on result and crowd."""
-    ours = flat.select("season", F.col("date").cast("string").alias("date"), "home", "visitor", F.lit(True).alias("_flat"),
-                       F.struct("home_goals", "visitor_goals").alias("_result"), F.struct("attendance").alias("_crowd"))
-    theirs = documents.select("season", "date", F.col("teams.home").alias("home"), F.col("teams.visitor").alias("visitor"), F.lit(False).alias("_flat"),
-                              F.struct(F.col("score.home").alias("home_goals"), F.col("score.visitor").alias("visitor_goals")).alias("_result"),
-                              F.struct(F.col("attendence").alias("attendance")).alias("_crowd"))
-
-    def values(column: str, flat_side: bool) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("_flat") == flat_side, F.col(column))))
-
-    grouped = ours.unionByName(theirs).groupBy("season", "date", "home", "visitor").agg(
-        F.count_if("_flat").alias("row_copies"), F.count_if(~F.col("_flat")).alias("document_copies"),
-        *[(values(c, True) == values(c, False)).alias(name) for c, name in (("_result", "same_result"), ("_crowd", "same_attendance"))])
+    columns = ("home_goals", "visitor_goals", "attendance")
+    ours = flat.select("season", F.col("date").cast("string").alias("date"), "home", "visitor", F.lit(True).alias("flat"), *columns)
+    theirs = documents.select("season", "date", F.col("teams.home").alias("home"), F.col("teams.visitor").alias("visitor"), F.lit(False).alias("flat"),
+                              F.col("score.home").alias("home_goals"), F.col("score.visitor").alias("visitor_goals"), F.col("attendence").alias("attendance"))
+
+    def values(flat_side: bool, *names: str) -> Column:
+        own = F.filter("copies", lambda c: c["flat"] == flat_side)
+        return F.array_sort(F.array_distinct(F.transform(own, lambda c: F.struct(*[c[n].alias(n) for n in names]))))
+
+    # a game has few copies, so collecting them before they are brought together would only sort and spill all rows once more
+    key = ("season", "date", "home", "visitor")
+    grouped = ours.unionByName(theirs).repartition(*[F.col(c) for c in key]).groupBy(*key).agg(
+        F.count_if("flat").alias("row_copies"), F.count_if(~F.col("flat")).alias("document_copies"),
+        F.collect_set(F.struct("flat", *columns)).alias("copies"))
+    grouped = grouped.select(*key, "row_copies", "document_copies", *[
+        (values(True, *names) == values(False, *names)).alias(same)
+        for names, same in ((columns[:2], "same_result"), (columns[2:], "same_attendance"))])
     both = (F.col("row_copies") > 0) & (F.col("document_copies") > 0)
     return grouped.withColumns({c: F.when(both, F.col(c)) for c in ("same_result", "same_attendance")})

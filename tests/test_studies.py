@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from functools import cache
 
@@ -13,7 +14,7 @@ from crowdcast.ml import effects
 from crowdcast.ml.effects import fit_effects
 from crowdcast.operators.pages import page_changes
 from crowdcast.operators.ratings import team_ratings
-from crowdcast.operators.studies import similar_names
+from crowdcast.operators.studies import compare_stores, similar_names
 from crowdcast.plans import studies
 from crowdcast.sources.tables import game_results, rivalries
 
@@ -156,3 +157,19 @@ def test_page_changes_between_good_fetches(spark):
         "fetch_id", "url", "timestamp_seconds(at) AS fetched_at", "status_code", "html")
     got = {(r.fetch_id, r.previous_fetch_id, r.home, r.nth, r.before and tuple(r.before), r.after and tuple(r.after)) for r in page_changes(pages).collect()}
     assert got == {(3, 1, "B", 1, (None, None, None), ("1", "2", "9,000")), (3, 1, "D", 1, ("1", "1", "5"), None), (3, 1, "F", 2, None, ("1", "1", "5"))}
+
+
+def test_stores_are_compared_by_their_sets_of_values_without_sorting_before_the_shuffle(spark):
+    day = dt.date(2019, 1, 1)
+    # made-up games: a has equal sets in another order, b differs in a result, c only in a crowd, d has no score
+    flat = spark.createDataFrame([(2019, day, h, "x", *rest) for h, *rest in (
+        ("a", 1, 2, 10), ("a", 2, 1, 20), ("a", 1, 2, 10), ("b", 1, 2, 10), ("b", 3, 3, 10), ("c", 1, 1, None), ("d", None, None, 5))],
+        "season int, date date, home string, visitor string, home_goals int, visitor_goals int, attendance int")
+    documents = spark.createDataFrame([(2019, "2019-01-01", (h, "x"), score, crowd) for h, score, crowd in (
+        ("a", (2, 1), 10), ("a", (1, 2), 20), ("b", (1, 2), 10), ("c", (1, 1), 7), ("d", None, 5), ("e", (0, 0), 1))],
+        "season int, date string, teams struct<home: string, visitor: string>, score struct<home: int, visitor: int>, attendence int")
+    out = compare_stores(flat, documents)
+    before_shuffle = out._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle
+    got = {r["home"]: tuple(r)[4:] for r in out.collect()}
+    assert got == {"a": (3, 2, True, True), "b": (2, 1, False, True), "c": (1, 1, True, False), "d": (1, 1, True, True), "e": (0, 1, None, None)}
