@@ -221,3 +221,18 @@ def test_models_without_training_rows_predict_nothing(spark, few_games):
         assert models.lag_model_holdout(spark, folder).count() == models.season_forecast(spark, folder).count() == 0
     for job in (models.matchup_crowd_model, models.matchup_forest, models.matchup_forest_categorical):
         assert job(spark, no_games).count() == 0
+
+
+def test_matchup_model_computes_its_training_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def crowd(i):
+        seen.add(1)
+        return float(i)
+
+    teams = [F.concat(F.lit(side), (F.col("id") % n).cast("string")).alias(side) for side, n in (("home", 4), ("visitor", 5))]
+    train = spark.range(40).select(*teams, F.lit(1.0).alias("games"), crowd("id").alias("attendance"))
+    assert mdl.fit_matchup_linear(train).mean == 19.5
+    assert seen.value == 40
+    assert mdl.fit_matchup_linear(train.where("games > 1")) is None
