@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdcast.functions.counts import parse_count
-from crowdcast.functions.html import scan_page
+from crowdcast.functions.html import _PageScan, scan_page
 from crowdcast.operators import pages as page_ops
 from crowdcast.sources.tables import SCHEDULE_PAGES_SCHEMA
 
@@ -90,6 +90,24 @@ def _pages_df(spark, rows):
     return spark.createDataFrame(rows, SCHEDULE_PAGES_SCHEMA)
 
 
+@pytest.mark.parametrize("body", [
+    row("2018-10-06", "A &amp; B", 1, "C", 2, "1,000"), "", "no markup &lt;", "a<b", "<!-- a --><td data-stat='home_goals'>1</td>",
+    '<td data-stat="home_goals">1<!-- late --></td><td DATA-STAT="home_goals" class>2</TD>x</b>', '<td data-stat="home_goals"><br/>3', '<td data-stat="home_goals"/>4',
+    '<td data-stat="home_goals"><script>if(a<b&&c){"&amp;"}</script></td>', '<td data-stat="home_goals"><script>"</p>"</script>5</td>', '<title>a<td data-stat="home_goals">6</title>',
+    '<td data-stat="home_goals" data-stat="attendance">7</td>', '<td data-stat="home&#95;goals">8</td>', '<td data-stat="home_goals">9</td', '<td data-stat="home_goals">&copy1 &unknown;</td>&am'])
+def test_plain_pages_read_like_any_other(body, monkeypatch):
+    for page in (body, f"<!DOCTYPE html>\n<table><tr>{body}</table>"):
+        short = scan_page(page)
+        with monkeypatch.context() as general:
+            general.setattr(_PageScan, "read_plain", lambda scan, html: False)
+            assert short == scan_page(page)
+
+
+def test_plain_pages_do_without_the_general_parser(monkeypatch):
+    monkeypatch.delattr("html.parser.HTMLParser.feed")
+    assert scan_page(f"<!DOCTYPE html><table>{row('2018-10-06', 'A', 1, 'B', 2, '1,000')}</table>")[0] == ["2018-10-06"]
+
+
 def test_rejection_reasons_in_check_order(spark):
     t = dt.datetime(2019, 5, 1)
     good = page(row("2018-10-06", "A", 2, "B", 4, "15,420"))
