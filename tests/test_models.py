@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crowdcast.ml import features as feat
 from crowdcast.ml import models as mdl
+from crowdcast.ml.forests import CategoryForest
 from crowdcast.plans import models
 from crowdcast.session import fresh_path
 from crowdcast.sources.tables import game_results
@@ -194,6 +195,19 @@ def test_team_forest_splits_like_a_dense_forest(spark):
     assert len(found[0]) == 42 and all(np.isclose(p, found[1][k]) for k, p in found[0].items())
 
 
+def test_category_forest_splits_like_a_dense_forest(spark):
+    """Without random choices, sets of teams chosen from the totals of each equal those found on two categorical features."""
+    rng = np.random.default_rng(2)
+    games = [(f"h{h}", f"v{v}", float(rng.integers(5000, 9000)), float(1 + (h + v) % 3)) for h in range(40) for v in range(45) if rng.random() < 0.6]
+    rows = spark.createDataFrame(games, "home string, visitor string, attendance double, games double")
+    rows = feat.assembler(["home_idx", "visitor_idx"]).transform(feat.team_encoder().fit(rows).transform(rows))
+    found = []
+    for forest in (CategoryForest(labelCol="attendance", weightCol="games", numTrees=1, maxDepth=4, maxBins=45), mdl.category_forest(max_depth=4, num_trees=1).setMaxBins(45)):
+        fitted = forest.setBootstrap(False).setFeatureSubsetStrategy("all").fit(rows)
+        found.append({(r.home, r.visitor): r.prediction for r in fitted.transform(rows).select("home", "visitor", "prediction").collect()})
+    assert len(set(found[0].values())) > 8 and all(np.isclose(p, found[1][k]) for k, p in found[0].items())
+
+
 @pytest.fixture
 def few_games(spark, tmp_path):
     """A function that writes a folder with made-up games of one season; each game has teams of its own."""
