@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -250,3 +251,17 @@ def test_matchup_model_computes_its_training_rows_once(spark):
     assert mdl.fit_matchup_linear(train).mean == 19.5
     assert seen.value == 40
     assert mdl.fit_matchup_linear(train.where("games > 1")) is None
+
+
+def test_indicators_nobody_reads_cost_the_linear_model_no_look_up(spark):
+    """With very many teams, looking up each one's index would take longer than fitting its effect."""
+    games = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 20.0), ("b", "x", 5.0)], "home string, visitor string, crowd double")
+    encoded, encoder = feat.matchup_features(games)
+    plan = encoded.select("home", "visitor", "crowd")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "UDF" not in plan
+    got = {(r.home, r.visitor): (r.home_idx, r.visitor_idx, r.features.toArray().tolist()) for r in encoded.collect()}
+    assert got == {("a", "x"): (0, 0, [1, 1]), ("a", "y"): (0, 1, [1, 0]), ("b", "x"): (1, 0, [0, 1])}
+    new = spark.createDataFrame([("a", "x"), ("c", "x"), ("a", None)], "home string, visitor string")
+    assert feat.matchup_features(new, replace(encoder, handle_invalid="skip"))[0].count() == 1
+    with pytest.raises(Exception, match="was not there"):
+        feat.matchup_features(new, encoder)[0].collect()
