@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdcast.operators.names import same_team_key
-from crowdcast.session import reliable_checkpoint
+from crowdcast.session import reliable_checkpoint, written_once
 
 
 def form_before(games: DataFrame, n: int = 5) -> DataFrame:
@@ -16,29 +16,32 @@ def form_before(games: DataFrame, n: int = 5) -> DataFrame:
 
     ``games`` holds each game once, with date and two different names.  Results
     are first cut down to the last ``n`` of each team and day; a season has few
-    days, so the windows stay small even for a team with very many games.
+    days, so the windows over them stay small even for a team with very many games.
     """
-    games = reliable_checkpoint(games)  # read for the results and for each side
+    games = written_once(games)  # read for the results and for each side
     sides = games.select("season", "date", "row_index", F.inline(F.array(
-        F.struct(F.col("home").alias("team"), (F.col("home_goals") - F.col("visitor_goals")).alias("diff")),
-        F.struct(F.col("visitor").alias("team"), (F.col("visitor_goals") - F.col("home_goals")).alias("diff")))))
-    days = sides.select("season", "team", "date").distinct()
-    latest = Window.partitionBy("season", "team", "date").orderBy(F.desc("row_index"))
-    known = sides.where("diff IS NOT NULL").withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= n)
-    results = known.groupBy("season", "team", "date").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_rank", "diff"))), lambda r: r["diff"]).alias("diffs"))
-    by_day = Window.partitionBy("season", "team").orderBy(F.desc("date"))
+        F.struct(F.col("home").alias("team"), F.lit(True).alias("hosts"), (F.col("home_goals") - F.col("visitor_goals")).alias("diff")),
+        F.struct(F.col("visitor").alias("team"), F.lit(False).alias("hosts"), (F.col("visitor_goals") - F.col("home_goals")).alias("diff")))))
+    day = Window.partitionBy("season", "team", "date")
+    latest = day.orderBy(F.col("diff").isNull(), F.desc("row_index"))
+    ranked = sides.select("season", "team", "date", "diff", F.max("hosts").over(day).alias("hosts"), (~F.min("hosts").over(day)).alias("visits"),
+                          F.row_number().over(latest).alias("_rank"))
+    results = ranked.where(F.col("_rank") <= n).groupBy("season", "team", "date").agg(
+        F.max("hosts").alias("home"), F.max("visits").alias("visitor"),
+        F.transform(F.sort_array(F.collect_list(F.when(F.col("diff").isNotNull(), F.struct("_rank", "diff")))), lambda r: r["diff"]).alias("diffs"))
+    # dealt out once for both windows
+    results = results.repartition("season", "team").withColumn("known", F.size("diffs") > 0)
+    by_day = Window.partitionBy("season", "team", "known").orderBy(F.desc("date"))
     # from the latest result back
     recent = F.slice(F.flatten(F.collect_list("diffs").over(by_day.rowsBetween(0, n - 1))), 1, n)
-    after = results.select("season", "team", "date", recent.alias("recent"))
     earlier = Window.partitionBy("season", "team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    form = reliable_checkpoint(days.join(after, ["season", "team", "date"], "left").select(
-        "season", "team", "date", F.coalesce(F.last("recent", ignorenulls=True).over(earlier), F.array().cast("array<int>")).alias("recent")))
+    form = results.withColumn("recent", recent).withColumn("recent", F.last(F.when(F.col("known"), F.col("recent")), ignorenulls=True).over(earlier))
+    form = form.withColumn("recent", F.coalesce("recent", F.array().cast("array<int>")))
+    form = written_once(form.select(
+        "season", "team", "date", "home", "visitor", F.size("recent").alias("played"), F.size(F.filter("recent", lambda d: d > 0)).alias("won"),
+        F.aggregate("recent", F.lit(0), lambda a, d: a + d).alias("goal_diff")))
     for side in ("home", "visitor"):
-        figures = form.select(
-            "season", "date", F.col("team").alias(side), F.size("recent").alias(f"{side}_played"),
-            F.size(F.filter("recent", lambda d: d > 0)).alias(f"{side}_won"),
-            F.aggregate("recent", F.lit(0), lambda a, d: a + d).alias(f"{side}_goal_diff"))
+        figures = form.where(side).select("season", "date", F.col("team").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("played", "won", "goal_diff")])
         games = games.join(figures, ["season", "date", side])
     return games
 

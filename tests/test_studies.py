@@ -14,6 +14,7 @@ from crowdcast.ml import effects
 from crowdcast.ml.effects import fit_effects
 from crowdcast.operators.pages import page_changes
 from crowdcast.operators.ratings import team_ratings
+from crowdcast.operators import studies as study_operators
 from crowdcast.operators.studies import compare_stores, similar_names
 from crowdcast.plans import studies
 from crowdcast.sources.tables import game_results, rivalries
@@ -173,3 +174,16 @@ def test_stores_are_compared_by_their_sets_of_values_without_sorting_before_the_
     assert "Aggregate" not in before_shuffle
     got = {r["home"]: tuple(r)[4:] for r in out.collect()}
     assert got == {"a": (3, 2, True, True), "b": (2, 1, False, True), "c": (1, 1, True, False), "d": (1, 1, True, True), "e": (0, 1, None, None)}
+
+
+def test_form_is_found_by_moving_results_twice(spark, monkeypatch):
+    """Results move once to their day and once to their team; the second game's result is not known."""
+    written = []
+    monkeypatch.setattr(study_operators, "written_once", lambda df, keep=study_operators.written_once: (written.append(df), keep(df))[1])
+    games = spark.createDataFrame([(i, 2019, dt.date(2019, 1, i), *g) for i, g in enumerate((
+        ("a", "b", 1, 0), ("b", "a", None, None), ("a", "b", 2, 2), ("a", "c", 0, 3), ("b", "a", 1, 1)), 1)],
+        "row_index long, season int, date date, home string, visitor string, home_goals int, visitor_goals int")
+    figures = [f"{side}_{c}" for side in ("home", "visitor") for c in ("played", "won", "goal_diff")]
+    got = {r.row_index: tuple(r[c] for c in figures) for r in study_operators.form_before(games, 2).collect()}
+    assert got == {1: (0, 0, 0, 0, 0, 0), 2: (1, 0, -1, 1, 1, 1), 3: (1, 1, 1, 1, 0, -1), 4: (2, 1, 1, 0, 0, 0), 5: (2, 0, -1, 2, 0, -3)}
+    assert written[1]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
