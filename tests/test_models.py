@@ -14,7 +14,7 @@ from crowdcast.ml import models as mdl
 from crowdcast.ml.forests import CategoryForest
 from crowdcast.plans import models
 from crowdcast.session import fresh_path
-from crowdcast.sources.tables import game_results
+from crowdcast.sources.tables import GAME_RESULTS_SCHEMA, game_results
 
 
 @pytest.fixture(scope="module")
@@ -265,3 +265,12 @@ def test_indicators_nobody_reads_cost_the_linear_model_no_look_up(spark):
     assert feat.matchup_features(new, replace(encoder, handle_invalid="skip"))[0].count() == 1
     with pytest.raises(Exception, match="was not there"):
         feat.matchup_features(new, encoder)[0].collect()
+
+
+def test_indicator_rows_are_written_out_by_many_tasks(spark, tmp_path):
+    """One short file of games becomes very wide rows, too many for the task that read it."""
+    rows = [(i, 2019, None, f"v{i % 7}", f"h{i % 9}", 1, 0, 100 + i, None) for i in range(200)]
+    spark.createDataFrame(rows, GAME_RESULTS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/game_results.parquet")
+    for job, width in ((models.assemble_features, 14),):
+        got = job(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+        assert len(got) == 200 and {len(r[1]) for r in got} == {width} and len({r.task for r in got}) > 4
