@@ -271,6 +271,6 @@ def test_indicator_rows_are_written_out_by_many_tasks(spark, tmp_path):
     """One short file of games becomes very wide rows, too many for the task that read it."""
     rows = [(i, 2019, None, f"v{i % 7}", f"h{i % 9}", 1, 0, 100 + i, None) for i in range(200)]
     spark.createDataFrame(rows, GAME_RESULTS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/game_results.parquet")
-    for job, width in ((models.assemble_features, 14),):
+    for job, width in ((models.one_hot_teams, 8), (models.assemble_features, 14)):
         got = job(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
         assert len(got) == 200 and {len(r[1]) for r in got} == {width} and len({r.task for r in got}) > 4
